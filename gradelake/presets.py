@@ -41,6 +41,17 @@ PROVENANCE = ("source_file", "line_no", "extracted_at", "loaded_at")
 
 # Scan order of staged records: the earliest landed record comes first.
 LOAD_ORDER = ("loaded_at", "source_file", "line_no")
+# Scan order of records read straight from landed files.
+FILE_ORDER = ("archive", "member", "line_no")
+
+
+def scan_order(columns) -> tuple[str, ...]:
+    """The scan-order columns a table has: load order, else file order."""
+    present = set(columns)
+    for order in (LOAD_ORDER, FILE_ORDER):
+        if all(c in present for c in order):
+            return order
+    return tuple(c for c in FILE_ORDER if c in present)
 
 # Columns that identify a student record for the uniqueness rule.
 STUDENT_KEY = ("school", "sex", "age", "subject", "G1", "G2", "G3", "absences")
