@@ -155,3 +155,72 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
         round_half_even(F.avg(P.FINAL_GRADE), 2).alias("mean_g3"),
         round_half_even(F.avg("passed") * 100.0, 1).alias("pass_rate_pct"),
     )
+
+
+# Reference SQL (DuckDB) of the cleaning steps: distinct data rows with their
+# copies, measures typed, text trimmed, and the step that removes each row.
+def _trim_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _int_sql(c: str) -> str:
+    text = _trim_sql(c)
+    return (
+        f"CAST(CASE WHEN regexp_full_match({text}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END AS BIGINT)"
+    )
+
+
+_DATA = ", ".join(DATA_COLUMNS)
+_MARKED_SQL = f"""WITH d AS (SELECT {_DATA}, count(*) AS copies FROM grade_records GROUP BY ALL),
+t AS (SELECT * REPLACE ({', '.join(f'{_int_sql(c)} AS {c}' for c in P.MEASURES)},
+                        {', '.join(f'{_trim_sql(c)} AS {c}' for c in TRIMMED)}) FROM d),
+marked AS (SELECT *, CASE
+    WHEN NOT (coalesce(G1 BETWEEN 0 AND 20, true) AND coalesce(G2 BETWEEN 0 AND 20, true)
+              AND coalesce(G3 BETWEEN 0 AND 20, true)) THEN 'bad_grades'
+    WHEN age IS NULL THEN 'null_age'
+    WHEN NOT (age BETWEEN 15 AND 22) THEN 'bad_age'
+    WHEN NOT coalesce(absences >= 0, true) THEN 'negative_absences' END AS removed_by FROM t),
+clean AS (
+  SELECT {_DATA},
+    round_even(((coalesce(G1, 0) + coalesce(G2, 0) + coalesce(G3, 0))::DOUBLE
+      / nullif((G1 IS NOT NULL)::INT + (G2 IS NOT NULL)::INT + (G3 IS NOT NULL)::INT, 0)) * 100, 0) / 100 AS G_avg,
+    CAST(G3 >= 10 AS INTEGER) AS passed,
+    studytime AS study_load,
+    CAST(coalesce(Dalc >= 3, false) OR coalesce(Walc >= 3, false) AS INTEGER) AS alc_heavy,
+    CASE WHEN age BETWEEN 14 AND 16 THEN '15-16' WHEN age > 16 AND age <= 18 THEN '17-18'
+         WHEN age > 18 AND age <= 22 THEN '19-22' END AS age_bin
+  FROM marked WHERE removed_by IS NULL)"""
+
+CLEAN_AND_ENRICH_SQL = f"{_MARKED_SQL}\nSELECT * FROM clean"
+
+CLEANING_AUDIT_SQL = f"""{_MARKED_SQL}
+SELECT CAST(sum(copies) AS BIGINT) AS rows_in, CAST(sum(copies - 1) AS BIGINT) AS duplicates,
+  count(*) FILTER (WHERE removed_by = 'bad_grades') AS bad_grades,
+  count(*) FILTER (WHERE removed_by = 'bad_age') AS bad_age,
+  count(*) FILTER (WHERE removed_by = 'null_age') AS null_age,
+  count(*) FILTER (WHERE removed_by = 'negative_absences') AS negative_absences,
+  count(*) FILTER (WHERE removed_by IS NULL) AS rows_out
+FROM marked"""
+
+
+def _even_sql(expr: str, places: int) -> str:
+    return f"round_even(({expr}) * {10 ** places}, 0) / {10 ** places}"
+
+
+PASS_RATE_BY_SUBJECT_SQL = f"""{_MARKED_SQL}
+SELECT subject, {', '.join(f'{_even_sql(f"avg({c})", 2)} AS {c}' for c in ('G1', 'G2', 'G3', 'G_avg', 'passed'))},
+       {_even_sql('avg(passed) * 100.0', 1)} AS pass_rate_pct
+FROM clean GROUP BY subject"""
+
+PASS_RATE_BY_SCHOOL_SUBJECT_SQL = f"""{_MARKED_SQL}
+SELECT school, subject, count(*) AS students, {_even_sql('avg(G3)', 2)} AS mean_g3,
+       {_even_sql('avg(passed) * 100.0', 1)} AS pass_rate_pct
+FROM clean GROUP BY school, subject"""
+
+OUTCOMES_BY_FEATURE_SQL = _MARKED_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS VARCHAR) AS level, subject, count(*) AS students, "
+    f"{_even_sql('avg(G3)', 2)} AS mean_g3, {_even_sql('avg(passed) * 100.0', 1)} AS pass_rate_pct "
+    f"FROM clean GROUP BY {f}, subject"
+    for f in ("age_bin", "study_load", "alc_heavy")
+)

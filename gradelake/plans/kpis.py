@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gradelake import presets as P
 from gradelake.operators import aggregates as A
-from gradelake.plans.records import gold_records
+from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.sinks import read_run, write_run_snapshot
 from gradelake.workspace import default_path, run_stamp
 
@@ -138,3 +138,78 @@ def profile_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of each period grade."""
     return A.describe(gold_records(spark, tables_dir), list(P.GRADES), name="grade")
+
+
+# Reference SQL (DuckDB, over views named after the tables) of the queries
+# above, used by the tests as an independent statement of their results.
+_GOLD = f"WITH gold AS ({TYPED_RECORDS_SQL})"
+
+
+def _corr_sql(x: str, y: str) -> str:
+    sxx, syy, sxy = (f"regr_{k}({y}, {x})" for k in ("sxx", "syy", "sxy"))
+    return f"CASE WHEN {sxx} > 0 AND {syy} > 0 THEN greatest(-1.0, least(1.0, {sxy} / sqrt({sxx} * {syy}))) END"
+
+
+SCHOOL_SUBJECT_GRADE_STATS_SQL = f"""{_GOLD}
+SELECT school, subject, round(avg(G3) * 100) / 100 AS avg_final, count(*) AS total_students,
+       round(stddev_samp(G3) * 100) / 100 AS stddev_final
+FROM gold GROUP BY school, subject"""
+
+GRADE_CORRELATIONS_SQL = f"""{_GOLD}
+SELECT {_corr_sql('G1', 'G3')} AS corr_g1_g3, {_corr_sql('G2', 'G3')} AS corr_g2_g3,
+       {_corr_sql('G1', 'G2')} AS corr_g1_g2
+FROM gold"""
+
+GRADE_PERCENTILES_WITH_COUNT_SQL = f"""{_GOLD}
+SELECT subject, quantile_cont(G3, 0.1) AS p10, quantile_cont(G3, 0.5) AS p50,
+       quantile_cont(G3, 0.9) AS p90, count(*) AS n
+FROM gold GROUP BY subject"""
+
+SCHOOL_GRADE_PERCENTILES_SQL = f"""{_GOLD}
+SELECT school, subject, quantile_cont(G3, 0.1) AS p10, quantile_cont(G3, 0.25) AS p25,
+       quantile_cont(G3, 0.5) AS p50, quantile_cont(G3, 0.75) AS p75, quantile_cont(G3, 0.9) AS p90,
+       count(*) AS n
+FROM gold GROUP BY school, subject"""
+
+SCHOOL_GRADE_CORRELATIONS_SQL = f"""{_GOLD}
+SELECT school, subject, CAST(regr_count(G3, G1) AS BIGINT) AS pairs, {_corr_sql('G1', 'G3')} AS corr_g1_g3
+FROM gold GROUP BY school, subject"""
+
+SCHOOL_SUBJECT_MEAN_MATRIX_SQL = f"""{_GOLD}
+SELECT school,
+       round(avg(G3) FILTER (WHERE subject = 'Math') * 100) / 100 AS "Math",
+       round(avg(G3) FILTER (WHERE subject = 'Portuguese') * 100) / 100 AS "Portuguese"
+FROM gold WHERE subject IN ('Math', 'Portuguese') GROUP BY school"""
+
+_BOX = f"""{_GOLD},
+v AS (SELECT * FROM gold WHERE subject IS NOT NULL AND G3 IS NOT NULL),
+q AS (SELECT subject, quantile_cont(G3, 0.25) AS q1, quantile_cont(G3, 0.5) AS median,
+             quantile_cont(G3, 0.75) AS q3, count(*) AS n FROM v GROUP BY subject),
+box AS (
+  SELECT q.subject, q1, median, q3,
+         least(min(v.G3) FILTER (WHERE v.G3 >= q1 - 1.5 * (q3 - q1)), q1) AS whisker_low,
+         greatest(max(v.G3) FILTER (WHERE v.G3 <= q3 + 1.5 * (q3 - q1)), q3) AS whisker_high, n
+  FROM q JOIN v ON v.subject = q.subject GROUP BY q.subject, q1, median, q3, n)"""
+
+GRADE_BOX_STATS_SQL = f"{_BOX}\nSELECT subject, q1, median, q3, whisker_low, whisker_high, n FROM box"
+
+GRADE_BOX_OUTLIERS_SQL = f"""{_BOX}
+SELECT v.source_file, v.line_no, v.loaded_at, v.school, v.subject, v.G3
+FROM v JOIN box ON v.subject = box.subject
+WHERE v.G3 < box.whisker_low OR v.G3 > box.whisker_high"""
+
+PROFILE_EXTENT_SQL = f"""{_GOLD}
+SELECT count(*) AS rows, min(age) AS age_min, max(age) AS age_max FROM gold"""
+
+PROFILE_VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM grade_records "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in ("subject", "school", "sex")
+)
+
+GRADE_DESCRIBE_SQL = _GOLD + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{g}' AS grade, count({g}) AS count, avg({g}) AS mean, stddev_samp({g}) AS std, "
+    f"min({g}) AS min, quantile_cont({g}, 0.25) AS p25, quantile_cont({g}, 0.5) AS p50, "
+    f"quantile_cont({g}, 0.75) AS p75, max({g}) AS max FROM gold"
+    for g in P.GRADES
+)

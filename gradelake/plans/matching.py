@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradelake import presets as P
 from gradelake.operators.matching import key_counts, match_count, matched_rows
-from gradelake.plans.records import gold_records
+from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.workspace import default_path
 
 MATH, PORTUGUESE = P.SUBJECTS
@@ -35,3 +35,13 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     root = (out_dir or default_path(spark, "matching")).rstrip("/")
     matched_rows(math, por, left, right, keys).write.mode("overwrite").parquet(f"{root}/matched")
     return match_count(left, right, keys)
+
+
+# Reference SQL (DuckDB): pairs from per-key counts, keys equal null to null.
+_KEYS = ", ".join(P.MATCH_KEYS)
+MATCH_SOURCES_SQL = f"""WITH gold AS ({TYPED_RECORDS_SQL}),
+l AS (SELECT {_KEYS}, count(*) AS n FROM gold WHERE subject = 'Math' GROUP BY ALL),
+r AS (SELECT {_KEYS}, count(*) AS n FROM gold WHERE subject = 'Portuguese' GROUP BY ALL)
+SELECT CAST(coalesce((SELECT sum(l.n * r.n) FROM l JOIN r ON {' AND '.join(f'l.{k} IS NOT DISTINCT FROM r.{k}' for k in P.MATCH_KEYS)}), 0) AS BIGINT) AS matched_pairs,
+       CAST(coalesce((SELECT sum(n) FROM l), 0) AS BIGINT) AS math_rows,
+       CAST(coalesce((SELECT sum(n) FROM r), 0) AS BIGINT) AS portuguese_rows"""

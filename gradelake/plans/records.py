@@ -25,3 +25,23 @@ def gold_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed staged records. A projection over the scan, so columns a query
     does not use are never read."""
     return typed(staged_records(spark, tables_dir))
+
+
+def _number_sql(column: str) -> str:
+    text = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+# Reference SQL (DuckDB) of the typed records: grades, age and absences parsed
+# from text in decimal notation; every other column unchanged.
+TYPED_RECORDS_SQL = (
+    "SELECT * REPLACE ("
+    + ", ".join(f"{_number_sql(c)} AS {c}" for c in P.MEASURES)
+    + ") FROM grade_records"
+)
+
+# Reference SQL of publish_gold: the typed records themselves.
+PUBLISH_GOLD_SQL = TYPED_RECORDS_SQL

@@ -65,3 +65,48 @@ def validate_all_report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the newest saved daily report, repeats kept."""
     return latest_run(read_table(spark, tables_dir, SAVED_REPORTS))
+
+
+# Reference SQL (DuckDB) of the report checks, one row per saved run.
+_RUN_CHECKS_SQL = """
+SELECT run_ts,
+  count(*) FILTER (WHERE section = 'avg_g3_by_school_subject') > 0
+  AND count(*) FILTER (WHERE section = 'corr_overall') > 0
+  AND count(*) FILTER (WHERE section = 'corr_by_subject') > 0
+  AND count(*) FILTER (WHERE section = 'percentiles_g3') > 0
+  AND count(*) FILTER (WHERE section = 'top10_g3_by_subject') > 0 AS sections_ok,
+  count(*) FILTER (WHERE section = 'avg_g3_by_school_subject') > 0
+  AND count(*) FILTER (WHERE section = 'avg_g3_by_school_subject'
+                       AND NOT coalesce(n > 0 AND avg_g3 IS NOT NULL, false)) = 0 AS avg_ok,
+  count(*) FILTER (WHERE section = 'avg_g3_by_school_subject' AND subject = 'Math') > 0
+  AND count(*) FILTER (WHERE section = 'avg_g3_by_school_subject' AND subject = 'Portuguese') > 0 AS subjects_ok,
+  count(*) FILTER (WHERE section = 'corr_overall') = 1
+  AND count(*) FILTER (WHERE section = 'corr_overall'
+                       AND NOT coalesce(corr_g1_g3_overall BETWEEN -1 AND 1, false)) = 0
+  AND count(*) FILTER (WHERE section = 'corr_by_subject' AND subject IS NOT NULL AND corr_g1_g3 IS NOT NULL) >= 2
+  AND count(*) FILTER (WHERE section = 'corr_by_subject' AND subject IS NOT NULL AND corr_g1_g3 IS NOT NULL
+                       AND NOT (corr_g1_g3 BETWEEN -1 AND 1)) = 0 AS corr_ok,
+  count(*) FILTER (WHERE section = 'percentiles_g3' AND subject IS NOT NULL AND p10 IS NOT NULL
+                   AND p25 IS NOT NULL AND p50 IS NOT NULL AND p75 IS NOT NULL AND p90 IS NOT NULL) >= 2
+  AND count(*) FILTER (WHERE section = 'percentiles_g3' AND subject IS NOT NULL AND p10 IS NOT NULL
+                       AND p25 IS NOT NULL AND p50 IS NOT NULL AND p75 IS NOT NULL AND p90 IS NOT NULL
+                       AND NOT (p10 <= p25 AND p25 <= p50 AND p50 <= p75 AND p75 <= p90)) = 0 AS percentiles_ok,
+  count(*) FILTER (WHERE section = 'top10_g3_by_subject') > 0
+  AND count(*) FILTER (WHERE section = 'top10_g3_by_subject'
+                       AND NOT coalesce(rk BETWEEN 1 AND 10, false)) = 0 AS ranks_ok
+FROM {source} GROUP BY run_ts"""
+
+VALIDATE_ALL_REPORT_RUNS_SQL = f"""WITH c AS ({_RUN_CHECKS_SQL.format(source='report_runs')})
+SELECT *, sections_ok AND avg_ok AND subjects_ok AND corr_ok AND percentiles_ok AND ranks_ok AS all_ok FROM c"""
+
+LATEST_REPORT_RUN_SQL = """SELECT * FROM report_runs WHERE run_ts = (SELECT max(run_ts) FROM report_runs)"""
+
+VALIDATE_REPORT_SQL = f"""WITH latest AS ({LATEST_REPORT_RUN_SQL}),
+c AS ({_RUN_CHECKS_SQL.format(source='latest')})
+SELECT 'sections' AS "check", sections_ok AS passed FROM c
+UNION ALL SELECT 'avg', avg_ok FROM c
+UNION ALL SELECT 'subjects', subjects_ok FROM c
+UNION ALL SELECT 'corr', corr_ok FROM c
+UNION ALL SELECT 'percentiles', percentiles_ok FROM c
+UNION ALL SELECT 'ranks', ranks_ok FROM c
+UNION ALL SELECT 'all', sections_ok AND avg_ok AND subjects_ok AND corr_ok AND percentiles_ok AND ranks_ok FROM c"""

@@ -26,7 +26,7 @@ from pyspark.sql.types import DataType, TimestampType
 from gradelake import presets as P
 from gradelake.operators.quality import FAILED
 from gradelake.plans.quality import quality_matrix
-from gradelake.plans.records import STAGED_TABLE, typed
+from gradelake.plans.records import STAGED_TABLE, TYPED_RECORDS_SQL, typed
 from gradelake.workspace import default_path
 
 STAGED_GLOB = f"{STAGED_TABLE}.parquet"
@@ -208,3 +208,20 @@ def stream_intake_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running intake counts over the staged-record files of ``tables_dir``."""
     root = default_path(spark, "streams", "intake_by_day", _stream_key(tables_dir, STAGED_GLOB))
     return stream_intake_by_day_job(spark, tables_dir, root, STAGED_GLOB)
+
+
+# Reference SQL (DuckDB) of the results once the whole stream is processed.
+STREAM_GOLD_INGEST_SQL = TYPED_RECORDS_SQL
+
+STREAM_QUALITY_COUNTS_SQL = f"""WITH gold AS ({TYPED_RECORDS_SQL})
+SELECT CAST(loaded_at AS DATE) AS load_date, subject, count(*) AS rows,
+  count(*) FILTER (WHERE NOT (school IS NOT NULL AND subject IS NOT NULL
+    AND coalesce(G1 BETWEEN 0 AND 20, false) AND coalesce(G2 BETWEEN 0 AND 20, false)
+    AND coalesce(G3 BETWEEN 0 AND 20, false) AND coalesce(absences >= 0, false)
+    AND coalesce(age BETWEEN 10 AND 30, false))) AS failed_rows
+FROM gold GROUP BY ALL"""
+
+STREAM_INTAKE_BY_DAY_SQL = """SELECT CAST(extracted_at AS DATE) AS extract_date, subject, count(*) AS rows,
+  count(DISTINCT source_file) AS files,
+  count(*) FILTER (WHERE loaded_at > extracted_at + INTERVAL 24 HOURS) AS late_rows
+FROM grade_records GROUP BY ALL"""
