@@ -15,16 +15,25 @@ from pyspark.sql.types import DataType, NumericType
 # fraction), optional exponent. Anything else, including NaN and Infinity, is
 # not a number.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
-OUTER_WHITESPACE = r"^\s+|\s+$"
+# Characters decimal notation is made of. Text of only these characters that
+# Spark's cast accepts is exactly text matching DECIMAL_PATTERN, so a cheap
+# character test plus ``try_cast`` replaces the regular expression.
+DECIMAL_CHARACTERS = "0123456789+-.eE"
+INTEGER_CHARACTERS = "0123456789+-"
+# White space removed around values: space, tab, LF, VT, FF, CR.
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def strip_outer_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, CR, LF).
+    """Remove leading and trailing white space (spaces, tabs, CR, LF, VT, FF).
 
-    Spark's ``trim`` removes only spaces, so a regular expression is used.
+    ``trim`` without a character set removes only spaces.
     """
-    return F.regexp_replace(_col(c), OUTER_WHITESPACE, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
+
+
+def _only(text: Column, characters: str) -> Column:
+    return (F.length(text) > 0) & (F.length(F.translate(text, characters, "")) == 0)
 
 
 def parse_number(c: Column | str, data_type: DataType | None = None) -> Column:
@@ -37,7 +46,7 @@ def parse_number(c: Column | str, data_type: DataType | None = None) -> Column:
         d = col.cast("double")
         return F.when(~F.isnan(d), d)
     text = strip_outer_whitespace(col.cast("string"))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(_only(text, DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def parse_integer(c: Column | str, data_type: DataType | None = None) -> Column:
@@ -46,20 +55,14 @@ def parse_integer(c: Column | str, data_type: DataType | None = None) -> Column:
     if data_type is not None and isinstance(data_type, NumericType):
         return col.cast("long")
     text = strip_outer_whitespace(col.cast("string"))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+    return F.when(_only(text, INTEGER_CHARACTERS), text.try_cast("long"))
 
 
 def whole_number(c: Column | str, name: str) -> Column:
     """A parsed double narrowed to long; a fractional value raises an error."""
     col = _col(c)
-    return (
-        F.when(col.isNull(), F.lit(None).cast("long"))
-        .when(col == F.floor(col), col.cast("long"))
-        .otherwise(
-            F.raise_error(
-                F.concat(F.lit(f"{name} is not a whole number: "), col.cast("string"))
-            ).cast("long")
-        )
+    return F.when(F.coalesce(col == F.floor(col), F.lit(True)), col.cast("long")).otherwise(
+        F.raise_error(F.lit(f"{name} holds a number that is not whole")).cast("long")
     )
 
 

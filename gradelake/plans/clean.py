@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from gradelake import presets as P
-from gradelake.functions.numbers import round_half_even
+from gradelake.functions.numbers import parse_number, round_half_even, whole_number
 from gradelake.operators.cleaning import (
     COPIES,
     REMOVED_BY,
     all_in_range_or_null,
     any_threshold_flag,
     bucketize,
-    count_copies,
     non_negative_or_null,
     row_mean,
     threshold_flag,
 )
-from gradelake.operators.typing import coerce_integer, trim_strings
+from gradelake.operators.typing import trim_strings
 from gradelake.plans.records import staged_records
 from gradelake.workspace import default_path
 
@@ -41,10 +40,23 @@ AUDIT_STEPS = ("bad_grades", "bad_age", "null_age", "negative_absences")
 
 def marked_records(staged: DataFrame) -> DataFrame:
     """Distinct data rows, typed and trimmed, with their copy count and the
-    cleaning step that removes each (null for rows that survive)."""
-    distinct = count_copies(staged.select(*DATA_COLUMNS), DATA_COLUMNS)
-    typed = coerce_integer(distinct, P.MEASURES)
-    trimmed = trim_strings(typed, TRIMMED)
+    cleaning step that removes each (null for rows that survive).
+
+    Measures are typed per input row inside the deduplicating aggregation
+    (they depend only on the grouping columns), so each value is parsed once
+    and the removal test refers to plain columns of the aggregate's output.
+    """
+    types = {f.name: f.dataType for f in staged.schema.fields}
+    typed = {c: whole_number(parse_number(F.col(c), types[c]), c) for c in P.MEASURES}
+    distinct = staged.groupBy(*DATA_COLUMNS).agg(
+        F.count(F.lit(1)).alias(COPIES),
+        *[F.first(expr).alias(f"__t_{c}") for c, expr in typed.items()],
+    )
+    out = distinct.select(
+        *[F.col(f"__t_{c}").alias(c) if c in P.MEASURES else F.col(c) for c in DATA_COLUMNS],
+        COPIES,
+    )
+    trimmed = trim_strings(out, TRIMMED)
     removed = (
         F.when(~all_in_range_or_null(P.GRADES, P.GRADE_MIN, P.GRADE_MAX), F.lit("bad_grades"))
         .when(F.col("age").isNull(), F.lit("null_age"))
