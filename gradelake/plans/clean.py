@@ -42,26 +42,28 @@ def marked_records(staged: DataFrame) -> DataFrame:
     """Distinct data rows, typed and trimmed, with their copy count and the
     cleaning step that removes each (null for rows that survive).
 
-    Measures are typed per input row inside the deduplicating aggregation
-    (they depend only on the grouping columns), so each value is parsed once
-    and the removal test refers to plain columns of the aggregate's output.
+    The measures are typed in the deduplicating aggregation's result, that is
+    once per distinct row after the shuffle rather than once per input row
+    before it. The removal mark also depends on the copy count, which keeps
+    a later filter on it above the aggregation, where it reads plain columns.
     """
     types = {f.name: f.dataType for f in staged.schema.fields}
     typed = {c: whole_number(parse_number(F.col(c), types[c]), c) for c in P.MEASURES}
     distinct = staged.groupBy(*DATA_COLUMNS).agg(
         F.count(F.lit(1)).alias(COPIES),
-        *[F.first(expr).alias(f"__t_{c}") for c, expr in typed.items()],
+        *[expr.alias(f"__t_{c}") for c, expr in typed.items()],
     )
     out = distinct.select(
         *[F.col(f"__t_{c}").alias(c) if c in P.MEASURES else F.col(c) for c in DATA_COLUMNS],
         COPIES,
     )
     trimmed = trim_strings(out, TRIMMED)
-    removed = (
+    removed = F.when(
+        F.col(COPIES) > 0,
         F.when(~all_in_range_or_null(P.GRADES, P.GRADE_MIN, P.GRADE_MAX), F.lit("bad_grades"))
         .when(F.col("age").isNull(), F.lit("null_age"))
         .when(~F.col("age").between(P.CLEAN_AGE_MIN, P.CLEAN_AGE_MAX), F.lit("bad_age"))
-        .when(~non_negative_or_null("absences"), F.lit("negative_absences"))
+        .when(~non_negative_or_null("absences"), F.lit("negative_absences")),
     )
     return trimmed.withColumn(REMOVED_BY, removed)
 
