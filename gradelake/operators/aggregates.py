@@ -109,6 +109,19 @@ def pivot_metric(
     return checked.groupBy(index).pivot(column, list(levels)).agg(F.first("__v"))
 
 
+def conditional_means(
+    df: DataFrame, index: str, column: str, value: str, levels: Sequence[str], places: int = 2
+) -> DataFrame:
+    """One row per ``index`` with the rounded mean of ``value`` for each level
+    of ``column``: a pivot computed as one aggregation."""
+    return df.groupBy(index).agg(
+        *[
+            round_half_up(F.avg(F.when(F.col(column) == F.lit(level), F.col(value))), places).alias(level)
+            for level in levels
+        ]
+    )
+
+
 def box_stats(
     df: DataFrame, key: str, value: str, whisker: float = 1.5,
     max_groups: int = 100_000,

@@ -105,10 +105,13 @@ def school_grade_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def school_subject_mean_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """School by subject matrix of mean final grade (the report's bar chart)."""
+    """School by subject matrix of mean final grade (the report's bar chart).
+
+    One aggregation per school with a conditional mean per subject, so the
+    matrix takes a single shuffle.
+    """
     gold = gold_records(spark, tables_dir).where(F.col(P.SUBJECT).isin(*P.SUBJECTS))
-    means = A.group_mean(gold, KEYS, P.FINAL_GRADE, names=("mean", "n"))
-    return A.pivot_metric(means, "school", P.SUBJECT, "mean", P.SUBJECTS)
+    return A.conditional_means(gold, "school", P.SUBJECT, P.FINAL_GRADE, P.SUBJECTS)
 
 
 def grade_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

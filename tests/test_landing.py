@@ -117,3 +117,32 @@ def test_corrupt_archive_is_an_error(spark, scratch):
         fh.write(b"not a zip archive")
     with pytest.raises(Exception):
         landing.file_catalog(spark, bad).collect()
+
+
+def test_gated_run_passes_and_stops_on_fail(spark, scratch):
+    from gradelake.plans.pipeline import QualityGateFailed, gated_run
+
+    good = os.path.join(scratch, "good")
+    drop = os.path.join(good, "incoming/2026/01/01/drop_a")
+    write(f"{drop}/student-mat.csv", [HEADER] + [row(f"S{i}") for i in range(60)])
+    write(f"{drop}/student-por.csv", [HEADER] + [row(f"S{i}") for i in range(60)])
+    out = gated_run(spark, good, run_ts="20260101_000000", out_dir=os.path.join(scratch, "run1")).first()
+    assert out["dq_status"] == "PASS"
+    assert spark.read.parquet(out["last_report"]).count() > 0
+
+    bad = os.path.join(scratch, "bad")
+    drop = os.path.join(bad, "incoming/2026/01/01/drop_a")
+    write(f"{drop}/student-mat.csv", [HEADER] + [row(f"S{i}", g3="25") for i in range(10)] + [row("T")] * 10)
+    write(f"{drop}/student-por.csv", [HEADER] + [row(f"S{i}") for i in range(20)])
+    run2 = os.path.join(scratch, "run2")
+    with pytest.raises(QualityGateFailed):
+        gated_run(spark, bad, run_ts="20260101_000001", out_dir=run2, stop_on_fail=True)
+    assert spark.read.parquet(f"{run2}/reports/daily/run_ts=20260101_000001").count() > 0
+    assert spark.read.parquet(f"{run2}/quality/quarantine/run_ts=20260101_000001").count() == 10
+    ledger = spark.read.parquet(f"{run2}/quality/runs_log").first()
+    assert (ledger["status"], ledger["failed_rows"], ledger["rows"]) == ("FAIL", 10, 40)
+    unique = gated_run(spark, bad, run_ts="20260101_000002", out_dir=run2, stop_on_fail=False,
+                       enable_uniqueness=True).first()
+    assert unique["dq_status"] == "FAIL"
+    q = spark.read.parquet(f"{run2}/quality/quarantine/run_ts=20260101_000002")
+    assert q.count() == 10 + 9
