@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.observation import Observation
+
 from gradelake import presets as P
-from gradelake.operators.matching import key_counts, match_count, matched_rows
+from gradelake.operators.matching import key_counts, matched_rows
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.workspace import default_path
 
@@ -27,14 +29,26 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Pairs are counted from per-key row counts on each side (a key held by
     ``m`` Math rows and ``p`` Portuguese rows gives ``m * p`` pairs), so a
     key shared by many records never expands into its pairs. The matched
-    records of both sides are written, keyed, for review.
+    records of both sides are written, keyed, for review; the counts are
+    observed during that one write: each matched Math record contributes its
+    number of partners.
     """
     math, por = _sides(spark, tables_dir)
     keys = list(P.MATCH_KEYS)
     left, right = key_counts(math, keys), key_counts(por, keys)
+    seen_math, seen_por, seen_pairs = (Observation(f"match_{n}") for n in ("math", "por", "pairs"))
+    rows = matched_rows(
+        math.observe(seen_math, F.count(F.lit(1)).alias("math_rows")),
+        por.observe(seen_por, F.count(F.lit(1)).alias("portuguese_rows")),
+        left, right, keys,
+    ).observe(seen_pairs, F.sum(F.when(F.col("side") == "x", F.col("partners"))).alias("matched_pairs"))
     root = (out_dir or default_path(spark, "matching")).rstrip("/")
-    matched_rows(math, por, left, right, keys).write.mode("overwrite").parquet(f"{root}/matched")
-    return match_count(left, right, keys)
+    rows.write.mode("overwrite").parquet(f"{root}/matched")
+    got = {**seen_math.get, **seen_por.get, **seen_pairs.get}
+    return spark.createDataFrame(
+        [tuple(int(got.get(c) or 0) for c in ("matched_pairs", "math_rows", "portuguese_rows"))],
+        "matched_pairs bigint, math_rows bigint, portuguese_rows bigint",
+    )
 
 
 # Reference SQL (DuckDB): pairs from per-key counts, keys equal null to null.
