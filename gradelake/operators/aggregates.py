@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.numbers import round_half_up
 from gradelake.functions.stats import exact_percentiles, pairs, pearson
-from gradelake.operators.joins import join_small, materialize_small
+from gradelake.operators.joins import join_small, materialize
 
 
 def percentile_name(q: float) -> str:
@@ -130,7 +130,8 @@ def box_stats(
 
     Whiskers reach the furthest value within ``whisker`` interquartile ranges
     of the box, never inside it. Two aggregations: quartiles per group, then,
-    after a size-checked broadcast of those quartiles, the whisker ends.
+    joined to the values (broadcast once their count proves them small), the
+    whisker ends.
     """
     values = df.select(key, F.col(value).cast("double").alias("__v")).where(
         F.col("__v").isNotNull()
@@ -143,13 +144,13 @@ def box_stats(
         (F.col("p25") - whisker * (F.col("p75") - F.col("p25"))).alias("__lo"),
         (F.col("p75") + whisker * (F.col("p75") - F.col("p25"))).alias("__hi"),
     )
-    quart = materialize_small(quart, max_groups)
+    quart = materialize(quart)
     joined = join_small(values, quart, [key], max_rows=max_groups)
     ends = joined.groupBy(key).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("__wl"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("__wh"),
     )
-    both = join_small(quart, ends, [key], max_rows=max_groups)
+    both = join_small(quart.frame, ends, [key], max_rows=max_groups)
     return both.select(
         key, "q1", "median", "q3",
         F.least(F.col("__wl"), F.col("q1")).alias("whisker_low"),

@@ -1,47 +1,56 @@
-"""Joins of a large table with a small, size-checked one."""
+"""Joins of a large table with a small, size-checked one.
+
+A side meant to be small is first written as a table in the shared folder
+while its rows are counted. Later steps read that table, so the side is
+computed once, its lineage is cut, and a broadcast is chosen only when the
+count proves it small; otherwise the join shuffles and adaptive execution
+splits skewed partitions.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 # Largest number of rows a small side may have to be shipped to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
-    """The rows of ``df`` as a local, broadcastable table if there are at most
-    ``max_rows``; otherwise None.
+@dataclass(frozen=True)
+class Materialized:
+    """A table written once to the shared folder, with its row count."""
 
-    The check reads at most ``max_rows + 1`` rows, so an unexpectedly large
-    side is detected without collecting it.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, schema=df.schema)
+    frame: DataFrame
+    rows: int
 
+    def broadcastable(self, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+        return self.rows <= max_rows
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Compute ``df`` once for reuse by later joins.
 
-    A result within ``max_rows`` becomes a local table; a larger one is
-    checkpointed to the session's shared checkpoint folder, which cuts its
-    lineage without keeping data on any one machine.
-    """
-    local = bounded(df, max_rows)
-    if local is not None:
-        return local
-    from gradelake.workspace import shared_root
+def materialize(df: DataFrame) -> Materialized:
+    """Write ``df`` to a new folder under the session's shared folder, count
+    its rows during the write, and return the table read back."""
+    from gradelake.workspace import fresh_path
+
+    spark = df.sparkSession
+    path = fresh_path(spark, "work")
+    obs = Observation("materialize")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = int(obs.get.get("rows") or 0)
+    return Materialized(spark.read.schema(df.schema).parquet(path), rows)
 
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` computed once and read back from the shared folder."""
+    return materialize(df).frame
 
 
 def join_small(
     big: DataFrame,
-    small: DataFrame,
+    small: DataFrame | Materialized,
     on: list[str],
     how: str = "inner",
     null_safe: bool = True,
@@ -49,12 +58,12 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is broadcast only after its size is checked; beyond the
-    bound it is joined by a shuffle, where adaptive execution splits skewed
-    partitions. Keys match null to null when ``null_safe``.
+    The small side is broadcast only when its counted size is within
+    ``max_rows``; beyond that it is joined by a shuffle. Keys match null to
+    null when ``null_safe``.
     """
-    local = bounded(small, max_rows)
-    right = F.broadcast(local) if local is not None else small
+    side = small if isinstance(small, Materialized) else materialize(small)
+    right = F.broadcast(side.frame) if side.broadcastable(max_rows) else side.frame
     if not null_safe:
         return big.join(right, on=on, how=how)
     renamed = right.select(
