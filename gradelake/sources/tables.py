@@ -59,3 +59,44 @@ def with_row_position(df: DataFrame, name: str = "_row_position") -> DataFrame:
             F.col("_metadata.row_index").alias("row"),
         ),
     )
+
+
+def scan_csv(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: str | None = None,
+    sep: str = ",",
+    null_tokens: Sequence[str] = ("",),
+    infer_types: bool = False,
+) -> DataFrame:
+    """Read headed delimited text.
+
+    With ``schema`` (a DDL string naming the header's columns) values are read
+    with those types and the header is checked against the names; otherwise
+    every column is text unless ``infer_types`` asks Spark to sample types.
+    Values equal to any of ``null_tokens`` become null; text is not trimmed.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("sep", sep)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", null_tokens[0] if null_tokens else "")
+    )
+    if schema:
+        reader = reader.schema(schema).option("enforceSchema", "false")
+    elif infer_types:
+        reader = reader.option("inferSchema", "true")
+    df = reader.csv([paths] if isinstance(paths, str) else list(paths))
+    extra = [t for t in null_tokens[1:]]
+    if not extra:
+        return df
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(~F.col(c).isin(*extra), F.col(c)) for c in text})
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Name ``df`` as a temporary view and run ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return spark.sql(sql)
