@@ -29,22 +29,23 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Pairs are counted from per-key row counts on each side (a key held by
     ``m`` Math rows and ``p`` Portuguese rows gives ``m * p`` pairs), so a
     key shared by many records never expands into its pairs. The matched
-    records of both sides are written, keyed, for review; the counts are
-    observed during that one write: each matched Math record contributes its
-    number of partners.
+    records of both sides are written, keyed, for review; the pair count is
+    observed in the final stage of that write (each matched Math record
+    contributes its number of partners), where task retries are counted
+    once. Rows per side come from a one-column aggregate.
     """
     math, por = _sides(spark, tables_dir)
     keys = list(P.MATCH_KEYS)
     left, right = key_counts(math, keys), key_counts(por, keys)
-    seen_math, seen_por, seen_pairs = (Observation(f"match_{n}") for n in ("math", "por", "pairs"))
-    rows = matched_rows(
-        math.observe(seen_math, F.count(F.lit(1)).alias("math_rows")),
-        por.observe(seen_por, F.count(F.lit(1)).alias("portuguese_rows")),
-        left, right, keys,
-    ).observe(seen_pairs, F.sum(F.when(F.col("side") == "x", F.col("partners"))).alias("matched_pairs"))
+    seen_pairs = Observation("match_pairs")
+    rows = matched_rows(math, por, left, right, keys).observe(
+        seen_pairs, F.sum(F.when(F.col("side") == "x", F.col("partners"))).alias("matched_pairs")
+    )
     root = (out_dir or default_path(spark, "matching")).rstrip("/")
     rows.write.mode("overwrite").parquet(f"{root}/matched")
-    got = {**seen_math.get, **seen_por.get, **seen_pairs.get}
+    sides = gold_records(spark, tables_dir).select(P.SUBJECT).where(F.col(P.SUBJECT).isin(MATH, PORTUGUESE))
+    per_side = {r[P.SUBJECT]: r["n"] for r in sides.groupBy(P.SUBJECT).agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {**seen_pairs.get, "math_rows": per_side.get(MATH, 0), "portuguese_rows": per_side.get(PORTUGUESE, 0)}
     return spark.createDataFrame(
         [tuple(int(got.get(c) or 0) for c in ("matched_pairs", "math_rows", "portuguese_rows"))],
         "matched_pairs bigint, math_rows bigint, portuguese_rows bigint",
