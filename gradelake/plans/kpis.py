@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
+from gradelake.functions.numbers import round_half_up
+from gradelake.functions.stats import exact_percentiles, pearson
 from gradelake.operators import aggregates as A
+from gradelake.operators.joins import materialize
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.sinks import read_run, write_run_snapshot
 from gradelake.workspace import default_path, run_stamp
@@ -30,9 +33,12 @@ def school_subject_grade_stats_frame(gold: DataFrame) -> DataFrame:
     return A.group_stats(gold, KEYS, P.FINAL_GRADE)
 
 
+CORRELATED = (("G1", "G3"), ("G2", "G3"), ("G1", "G2"))
+
+
 def grade_correlations_frame(gold: DataFrame) -> DataFrame:
     """Pearson correlations between the three period grades."""
-    return A.correlations(gold, [("G1", "G3"), ("G2", "G3"), ("G1", "G2")])
+    return A.correlations(gold, list(CORRELATED))
 
 
 def grade_percentiles_with_count_frame(gold: DataFrame) -> DataFrame:
@@ -64,32 +70,64 @@ def grade_percentiles_with_count(
     return _save(spark, df, "grade_percentiles_with_count", run_ts, out_dir)
 
 
+def kpi_groups(gold: DataFrame) -> DataFrame:
+    """One aggregation with grouping sets holding all three KPI tables.
+
+    School-subject statistics, per-subject percentiles and the overall
+    correlations share one scan and one shuffle; ``__set`` tells the groups
+    apart (one bit per grouping column, school first: 0 = school and
+    subject, 2 = subject, 3 = overall).
+    """
+    sub = P.SUBJECT
+    return (
+        gold.select("school", sub, "G1", "G2", "G3")
+        .groupingSets([["school", sub], [sub], []], "school", sub)
+        .agg(
+            F.grouping_id().alias("__set"),
+            round_half_up(F.avg("G3"), 2).alias("avg_final"),
+            F.count(F.lit(1)).alias("n"),
+            round_half_up(F.stddev_samp("G3"), 2).alias("stddev_final"),
+            exact_percentiles("G3", P.KPI_PERCENTILES).alias("__p"),
+            *[pearson(a, b).alias(f"corr_{a.lower()}_{b.lower()}") for a, b in CORRELATED],
+        )
+    )
+
+
+def kpi_tables(groups: DataFrame) -> dict[str, DataFrame]:
+    """The three KPI tables cut from ``kpi_groups``."""
+    sub = P.SUBJECT
+    return {
+        "school_subject_grade_stats": groups.where(F.col("__set") == 0).select(
+            "school", sub, "avg_final", F.col("n").alias("total_students"), "stddev_final"
+        ),
+        "grade_correlations": groups.where(F.col("__set") == 3).select(
+            *[f"corr_{a.lower()}_{b.lower()}" for a, b in CORRELATED]
+        ),
+        "grade_percentiles_with_count": groups.where(F.col("__set") == 2).select(
+            sub,
+            *[F.col("__p")[i].alias(A.percentile_name(q)) for i, q in enumerate(P.KPI_PERCENTILES)],
+            "n",
+        ),
+    }
+
+
 def kpi_set(
     spark: SparkSession, tables_dir: str, run_ts: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Compute and save the three KPI tables under one run timestamp.
 
+    The records are aggregated once; the grouped result (one row per group)
+    is written to the shared folder and each KPI table is cut from it.
     Returns one row per saved table: its name, the run, its location and rows.
     """
     run_ts = run_ts or run_stamp()
-    root = out_dir or default_path(spark, "kpi")
-    gold = gold_records(spark, tables_dir)
-    frames = {
-        "school_subject_grade_stats": school_subject_grade_stats_frame(gold),
-        "grade_correlations": grade_correlations_frame(gold),
-        "grade_percentiles_with_count": grade_percentiles_with_count_frame(gold),
-    }
-    listing = None
-    for name, df in frames.items():
-        path = f"{root.rstrip('/')}/{name}"
-        folder = write_run_snapshot(df, path, run_ts)
-        saved = spark.read.parquet(folder)
-        row = saved.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(run_ts).alias("run_ts"),
-            F.lit(folder).alias("location"), F.col("rows").cast("long"),
-        )
-        listing = row if listing is None else listing.unionByName(row)
-    return listing
+    root = (out_dir or default_path(spark, "kpi")).rstrip("/")
+    groups = materialize(kpi_groups(gold_records(spark, tables_dir))).frame
+    listing = []
+    for name, df in kpi_tables(groups).items():
+        folder = write_run_snapshot(df, f"{root}/{name}", run_ts)
+        listing.append((name, run_ts, folder, spark.read.parquet(folder).count()))
+    return spark.createDataFrame(listing, "table string, run_ts string, location string, rows bigint")
 
 
 def school_grade_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
