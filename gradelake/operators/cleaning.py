@@ -76,12 +76,14 @@ def any_threshold_flag(columns: Sequence[str], threshold: float) -> Column:
     return F.coalesce(F.greatest(*[F.col(c) for c in columns]) >= threshold, F.lit(False)).cast("int")
 
 
-def ordinal_category(column: str, levels: Sequence | None = None) -> Column:
-    """The value unchanged, with its ordered levels in the column metadata."""
+def ordinal_category(column: Column | str, name: str, levels: Sequence | None = None) -> Column:
+    """The value unchanged, named ``name``, with its ordered levels in the
+    column metadata (carried into Parquet files)."""
     meta = {"ordered": True}
     if levels is not None:
         meta["levels"] = list(levels)
-    return F.col(column).alias(column, metadata=meta)
+    col = F.col(column) if isinstance(column, str) else column
+    return col.alias(name, metadata=meta)
 
 
 def bucketize(column: str, edges: Sequence[float], labels: Sequence[str], include_lowest: bool = True) -> Column:

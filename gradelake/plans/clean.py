@@ -23,6 +23,7 @@ from gradelake.operators.cleaning import (
     any_threshold_flag,
     bucketize,
     non_negative_or_null,
+    ordinal_category,
     row_mean,
     threshold_flag,
 )
@@ -69,15 +70,18 @@ def marked_records(staged: DataFrame) -> DataFrame:
 
 
 def with_features(df: DataFrame) -> DataFrame:
-    """Add G_avg, passed, study_load, alc_heavy and age_bin."""
-    return df.withColumns(
-        {
-            "G_avg": row_mean(P.GRADES, 2),
-            "passed": threshold_flag(P.FINAL_GRADE, P.PASS_MARK),
-            "study_load": F.col("studytime").cast("long"),
-            "alc_heavy": any_threshold_flag(P.ALCOHOL_COLUMNS, P.HEAVY_ALCOHOL),
-            "age_bin": bucketize("age", P.AGE_BAND_EDGES, P.AGE_BAND_LABELS),
-        }
+    """Add G_avg, passed, study_load, alc_heavy and age_bin.
+
+    ``study_load`` and ``age_bin`` are ordered categories: their levels are
+    kept in the column metadata.
+    """
+    return df.select(
+        "*",
+        row_mean(P.GRADES, 2).alias("G_avg"),
+        threshold_flag(P.FINAL_GRADE, P.PASS_MARK).alias("passed"),
+        ordinal_category(F.col("studytime").cast("long"), "study_load", P.STUDY_LEVELS),
+        any_threshold_flag(P.ALCOHOL_COLUMNS, P.HEAVY_ALCOHOL).alias("alc_heavy"),
+        ordinal_category(bucketize("age", P.AGE_BAND_EDGES, P.AGE_BAND_LABELS), "age_bin", P.AGE_BAND_LABELS),
     )
 
 

@@ -74,6 +74,9 @@ PASS_MARK = 10
 HEAVY_ALCOHOL = 3
 ALCOHOL_COLUMNS = ("Dalc", "Walc")
 
+# Levels of the study-time scale (1: under 2 hours a week ... 4: over 10).
+STUDY_LEVELS = (1, 2, 3, 4)
+
 # Age bands: right-closed intervals over these edges, lowest edge included.
 AGE_BAND_EDGES = (14, 16, 18, 22)
 AGE_BAND_LABELS = ("15-16", "17-18", "19-22")

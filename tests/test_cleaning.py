@@ -75,3 +75,11 @@ def test_clean_table_columns(spark, small):
     cols = clean_frame(staged_records(spark, small)).columns
     assert cols == list(P.ATTRIBUTES) + ["subject", "G_avg", "passed", "study_load", "alc_heavy", "age_bin"]
 
+
+
+def test_ordered_categories_keep_their_levels(spark, small):
+    from gradelake.plans.records import staged_records
+
+    schema = clean_frame(staged_records(spark, small)).schema
+    assert schema["age_bin"].metadata == {"ordered": True, "levels": ["15-16", "17-18", "19-22"]}
+    assert schema["study_load"].metadata["levels"] == [1, 2, 3, 4]
