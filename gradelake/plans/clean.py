@@ -29,7 +29,7 @@ from gradelake.operators.cleaning import (
 )
 from gradelake.operators.typing import trim_strings
 from gradelake.plans.records import staged_records
-from gradelake.workspace import default_path
+from gradelake.workspace import output_path
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +118,7 @@ def clean_and_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None =
     The audit counts are observed while the clean table is written, so the
     records are deduplicated once for both.
     """
-    root = (out_dir or default_path(spark, "clean")).rstrip("/")
+    root = (out_dir or output_path(spark, tables_dir, "clean")).rstrip("/")
     marked = marked_records(staged_records(spark, tables_dir))
     obs = Observation("cleaning_audit")
     observed = marked.observe(obs, *audit_counts(marked))

@@ -16,14 +16,16 @@ from gradelake.operators import aggregates as A
 from gradelake.operators.joins import materialize
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.sinks import read_run, write_run_snapshot
-from gradelake.workspace import default_path, run_stamp
+from gradelake.workspace import output_path, run_stamp
 
 KEYS = ("school", P.SUBJECT)
 
 
-def _save(spark: SparkSession, df: DataFrame, name: str, run_ts: str | None, out_dir: str | None) -> DataFrame:
+def _save(
+    spark: SparkSession, tables_dir: str, df: DataFrame, name: str, run_ts: str | None, out_dir: str | None
+) -> DataFrame:
     run_ts = run_ts or run_stamp()
-    path = out_dir or default_path(spark, "kpi", name)
+    path = out_dir or output_path(spark, tables_dir, "kpi", name)
     write_run_snapshot(df, path, run_ts)
     return read_run(spark, path, run_ts)
 
@@ -51,7 +53,7 @@ def school_subject_grade_stats(
 ) -> DataFrame:
     """First KPI table, saved under ``run_ts``."""
     df = school_subject_grade_stats_frame(gold_records(spark, tables_dir))
-    return _save(spark, df, "school_subject_grade_stats", run_ts, out_dir)
+    return _save(spark, tables_dir, df, "school_subject_grade_stats", run_ts, out_dir)
 
 
 def grade_correlations(
@@ -59,7 +61,7 @@ def grade_correlations(
 ) -> DataFrame:
     """Second KPI table, saved under ``run_ts``."""
     df = grade_correlations_frame(gold_records(spark, tables_dir))
-    return _save(spark, df, "grade_correlations", run_ts, out_dir)
+    return _save(spark, tables_dir, df, "grade_correlations", run_ts, out_dir)
 
 
 def grade_percentiles_with_count(
@@ -67,7 +69,7 @@ def grade_percentiles_with_count(
 ) -> DataFrame:
     """Third KPI table, saved under ``run_ts``."""
     df = grade_percentiles_with_count_frame(gold_records(spark, tables_dir))
-    return _save(spark, df, "grade_percentiles_with_count", run_ts, out_dir)
+    return _save(spark, tables_dir, df, "grade_percentiles_with_count", run_ts, out_dir)
 
 
 def kpi_groups(gold: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def kpi_set(
     Returns one row per saved table: its name, the run, its location and rows.
     """
     run_ts = run_ts or run_stamp()
-    root = (out_dir or default_path(spark, "kpi")).rstrip("/")
+    root = (out_dir or output_path(spark, tables_dir, "kpi")).rstrip("/")
     groups = materialize(kpi_groups(gold_records(spark, tables_dir))).frame
     listing = []
     for name, df in kpi_tables(groups).items():

@@ -10,7 +10,7 @@ from pyspark.sql.observation import Observation
 from gradelake import presets as P
 from gradelake.operators.matching import key_counts, matched_rows
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
-from gradelake.workspace import default_path
+from gradelake.workspace import output_path
 
 MATH, PORTUGUESE = P.SUBJECTS
 
@@ -41,7 +41,7 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     rows = matched_rows(math, por, left, right, keys).observe(
         seen_pairs, F.sum(F.when(F.col("side") == "x", F.col("partners"))).alias("matched_pairs")
     )
-    root = (out_dir or default_path(spark, "matching")).rstrip("/")
+    root = (out_dir or output_path(spark, tables_dir, "matching")).rstrip("/")
     rows.write.mode("overwrite").parquet(f"{root}/matched")
     sides = gold_records(spark, tables_dir).select(P.SUBJECT).where(F.col(P.SUBJECT).isin(MATH, PORTUGUESE))
     per_side = {r[P.SUBJECT]: r["n"] for r in sides.groupBy(P.SUBJECT).agg(F.count(F.lit(1)).alias("n")).collect()}

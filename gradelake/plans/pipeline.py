@@ -17,7 +17,7 @@ from gradelake.plans.quality import POSITION, QualityPaths, execute_quality_run
 from gradelake.plans.report import daily_report_frame, save_report
 from gradelake.sinks import run_folder
 from gradelake.sources.tables import with_row_position
-from gradelake.workspace import default_path, run_stamp
+from gradelake.workspace import output_path, run_stamp
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def gated_run(
     ``last_report`` (the report this run wrote).
     """
     run_ts = run_ts or run_stamp()
-    root = (out_dir or default_path(spark, "runs")).rstrip("/")
+    root = (out_dir or output_path(spark, landing_root, "runs")).rstrip("/")
     _, gold_info = build_gold_job(spark, landing_root, f"{root}/gold")
     gold = spark.read.parquet(gold_info["path"])
     report_path = f"{root}/reports/daily"

@@ -10,6 +10,7 @@ executor goes away.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,17 @@ def default_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), PACKAGE_FOLDER, *parts])
 
 
+def output_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Default location of an output computed from ``source``.
+
+    The location is fixed for one input (so a rerun overwrites or resumes
+    what the last run wrote) and differs between inputs, so jobs over
+    different inputs never write to the same folder.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return default_path(spark, *parts, tag)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location under the shared folder."""
     return default_path(spark, *parts, uuid.uuid4().hex)
