@@ -175,7 +175,7 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the cleaning steps: distinct data rows with their
+# SQL statement (DuckDB dialect) of the cleaning steps: distinct data rows with their
 # copies, measures typed, text trimmed, and the step that removes each row.
 def _trim_sql(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

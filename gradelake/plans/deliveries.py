@@ -95,7 +95,7 @@ def attribute_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the two profiles.
+# SQL statement (DuckDB dialect) of the two profiles.
 FILE_DELIVERIES_SQL = """WITH per_line AS (
   SELECT source_file, line_no, count(*) AS rows, count(DISTINCT loaded_at) AS deliveries,
          min(extracted_at) AS extracted_at, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at

@@ -183,7 +183,7 @@ def grade_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.describe(gold_records(spark, tables_dir), list(P.GRADES), name="grade")
 
 
-# Reference SQL (DuckDB, over views named after the tables) of the queries
+# SQL statements (DuckDB dialect, over views named after the tables) of the queries
 # above, used by the tests as an independent statement of their results.
 _GOLD = f"WITH gold AS ({TYPED_RECORDS_SQL})"
 

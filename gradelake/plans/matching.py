@@ -52,7 +52,7 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     )
 
 
-# Reference SQL (DuckDB): pairs from per-key counts, keys equal null to null.
+# SQL statement (DuckDB dialect): pairs from per-key counts, keys equal null to null.
 _KEYS = ", ".join(P.MATCH_KEYS)
 MATCH_SOURCES_SQL = f"""WITH gold AS ({TYPED_RECORDS_SQL}),
 l AS (SELECT {_KEYS}, count(*) AS n FROM gold WHERE subject = 'Math' GROUP BY ALL),

@@ -27,7 +27,7 @@ def top_students_per_school_subject(spark: SparkSession, tables_dir: str, k: int
     return ranked.select("school", P.SUBJECT, "rk", "G1", "G2", "G3", "source_file", "line_no", "sex", "age")
 
 
-# Reference SQL (DuckDB) of the top-k query, with the same tie-break.
+# SQL statement (DuckDB dialect) of the top-k query, with the same tie-break.
 TOP_STUDENTS_PER_SCHOOL_SUBJECT_SQL = f"""WITH gold AS ({TYPED_RECORDS_SQL})
 SELECT school, subject, rk, G1, G2, G3, source_file, line_no, sex, age FROM (
   SELECT *, row_number() OVER (

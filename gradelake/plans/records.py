@@ -35,7 +35,7 @@ def _number_sql(column: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the typed records: grades, age and absences parsed
+# SQL statement (DuckDB dialect) of the typed records: grades, age and absences parsed
 # from text in decimal notation; every other column unchanged.
 TYPED_RECORDS_SQL = (
     "SELECT * REPLACE ("

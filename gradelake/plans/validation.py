@@ -67,7 +67,7 @@ def latest_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_run(read_table(spark, tables_dir, SAVED_REPORTS))
 
 
-# Reference SQL (DuckDB) of the report checks, one row per saved run.
+# SQL statement (DuckDB dialect) of the report checks, one row per saved run.
 _RUN_CHECKS_SQL = """
 SELECT run_ts,
   count(*) FILTER (WHERE section = 'avg_g3_by_school_subject') > 0

@@ -210,7 +210,7 @@ def stream_intake_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_intake_by_day_job(spark, tables_dir, root, STAGED_GLOB)
 
 
-# Reference SQL (DuckDB) of the results once the whole stream is processed.
+# SQL statement (DuckDB dialect) of the results once the whole stream is processed.
 STREAM_GOLD_INGEST_SQL = TYPED_RECORDS_SQL
 
 STREAM_QUALITY_COUNTS_SQL = f"""WITH gold AS ({TYPED_RECORDS_SQL})
