@@ -43,5 +43,5 @@ TYPED_RECORDS_SQL = (
     + ") FROM grade_records"
 )
 
-# Reference SQL of publish_gold: the typed records themselves.
+# SQL statement of publish_gold: the typed records themselves.
 PUBLISH_GOLD_SQL = TYPED_RECORDS_SQL
