@@ -94,18 +94,72 @@ def stream_gold_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_gold_ingest_job(spark, tables_dir, f"{root}/gold", f"{root}/checkpoint", STAGED_GLOB)
 
 
-def _partial_sink(partials_dir: str, partial):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{partials_dir.rstrip('/')}/batch_id={batch_id}")
+# Batches between compactions of the partial tables.
+COMPACT_EVERY = 100
 
-    return write_batch
 
+class PartialCounts:
+    """Per-batch partial counts kept in a folder, summed on read.
 
-def _partials(spark: SparkSession, partials_dir: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(partials_dir)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    Batch ``b`` writes ``partials/batch_id=b`` (overwritten if the batch is
+    replayed). Every ``compact_every`` batches the partials up to that batch
+    are summed into ``compacted/upto=b``; a reader takes the newest
+    compaction plus the later partials, so the number of files read stays
+    bounded however long the stream runs.
+    """
+
+    def __init__(self, root: str, keys: list[str], sums: list[str], schema: str, compact_every: int = COMPACT_EVERY):
+        self.root = root.rstrip("/")
+        self.keys, self.sums, self.schema = keys, sums, schema
+        self.compact_every = compact_every
+
+    @property
+    def partials(self) -> str:
+        return f"{self.root}/partials"
+
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
+    def sink(self, partial):
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            partial(batch).write.mode("overwrite").parquet(f"{self.partials}/batch_id={batch_id}")
+            if batch_id > 0 and batch_id % self.compact_every == 0:
+                merged = self._merge(self._read(spark, upto=batch_id))
+                merged.write.mode("overwrite").parquet(f"{self.compacted}/upto={batch_id}")
+
+        return write_batch
+
+    def _merge(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in self.sums])
+
+    def _read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        base, done = self._latest_compaction(spark, upto)
+        try:
+            parts = spark.read.parquet(self.partials).where(F.col("batch_id") > done)
+            if upto is not None:
+                parts = parts.where(F.col("batch_id") <= upto)
+            parts = parts.select(*self.keys, *self.sums)
+        except Exception:
+            parts = spark.createDataFrame([], self.schema)
+        return parts if base is None else base.select(*self.keys, *self.sums).unionByName(parts)
+
+    def _latest_compaction(self, spark: SparkSession, upto: int | None) -> tuple[DataFrame | None, int]:
+        try:
+            marks = spark.read.parquet(self.compacted).select("upto").distinct()
+        except Exception:
+            return None, -1
+        if upto is not None:
+            marks = marks.where(F.col("upto") < upto)
+        newest = marks.agg(F.max("upto")).first()[0]
+        if newest is None:
+            return None, -1
+        return spark.read.parquet(f"{self.compacted}/upto={newest}"), int(newest)
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """Every committed batch's counts, summed per key."""
+        return self._merge(self._read(spark))
 
 
 def quality_partials(batch: DataFrame) -> DataFrame:
@@ -126,26 +180,28 @@ def stream_quality_counts_job(
     state_dir: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Update quality counts per load day and subject from the stream."""
     state = state_dir.rstrip("/")
     stream = staged_stream(spark, source_dir, glob, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_partial_sink(f"{state}/partials", quality_partials)).option(
+    writer = stream.writeStream.foreachBatch(_quality_state(state, compact_every).sink(quality_partials)).option(
         "checkpointLocation", f"{state}/checkpoint"
     )
     _run(writer)
     return quality_counts(spark, state)
 
 
+def _quality_state(state_dir: str, compact_every: int = COMPACT_EVERY) -> PartialCounts:
+    return PartialCounts(
+        state_dir, ["load_date", P.SUBJECT], ["rows", "failed_rows"],
+        "load_date date, subject string, rows bigint, failed_rows bigint", compact_every,
+    )
+
+
 def quality_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The running quality counts: the sum of every committed batch's partials."""
-    parts = _partials(
-        spark, f"{state_dir.rstrip('/')}/partials",
-        "load_date date, subject string, rows bigint, failed_rows bigint, batch_id int",
-    )
-    return parts.groupBy("load_date", P.SUBJECT).agg(
-        F.sum("rows").cast("long").alias("rows"), F.sum("failed_rows").cast("long").alias("failed_rows")
-    )
+    return _quality_state(state_dir).totals(spark)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,29 +230,31 @@ def stream_intake_by_day_job(
     glob: str = "*.parquet",
     late_after: _dt.timedelta = _dt.timedelta(hours=24),
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Update records, files and late records per extraction day and subject."""
     state = state_dir.rstrip("/")
     stream = staged_stream(spark, source_dir, glob, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        _partial_sink(f"{state}/partials", lambda b: intake_partials(b, late_after))
+        _intake_state(state, compact_every).sink(lambda b: intake_partials(b, late_after))
     ).option("checkpointLocation", f"{state}/checkpoint")
     _run(writer)
     return intake_counts(spark, state)
 
 
+def _intake_state(state_dir: str, compact_every: int = COMPACT_EVERY) -> PartialCounts:
+    return PartialCounts(
+        state_dir, ["extract_date", P.SUBJECT, "source_file"], ["rows", "late_rows"],
+        "extract_date date, subject string, source_file string, rows bigint, late_rows bigint", compact_every,
+    )
+
+
 def intake_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """The running intake counts from every committed batch's partials.
 
     A file seen in several batches counts once for its day and subject.
     """
-    parts = _partials(
-        spark, f"{state_dir.rstrip('/')}/partials",
-        "extract_date date, subject string, source_file string, rows bigint, late_rows bigint, batch_id int",
-    )
-    per_file = parts.groupBy("extract_date", P.SUBJECT, "source_file").agg(
-        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
-    )
+    per_file = _intake_state(state_dir).totals(spark)
     return per_file.groupBy("extract_date", P.SUBJECT).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("files"),

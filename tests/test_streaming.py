@@ -54,15 +54,16 @@ def test_counts_survive_restart(spark, small, scratch):
     staging = os.path.join(scratch, "parts")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    parts = split_into_files(spark, small, staging, 3)
+    parts = split_into_files(spark, small, staging, 5)
     state_q, state_i = os.path.join(scratch, "q"), os.path.join(scratch, "i")
     for i, part in enumerate(parts):
         for name in os.listdir(part):
             if name.endswith(".parquet"):
                 os.link(os.path.join(part, name), os.path.join(landing, f"{i}-{name}"))
-        jobs.stream_quality_counts_job(spark, landing, state_q, max_files_per_trigger=1)
-        jobs.stream_intake_by_day_job(spark, landing, state_i, max_files_per_trigger=1)
+        jobs.stream_quality_counts_job(spark, landing, state_q, max_files_per_trigger=1, compact_every=2)
+        jobs.stream_intake_by_day_job(spark, landing, state_i, max_files_per_trigger=1, compact_every=2)
     batch_q = jobs.stream_quality_counts_job(spark, small, os.path.join(scratch, "qb"), glob="grade_records.parquet")
     batch_i = jobs.stream_intake_by_day_job(spark, small, os.path.join(scratch, "ib"), glob="grade_records.parquet")
+    assert os.path.isdir(os.path.join(state_q, "compacted"))
     assert sorted_rows(jobs.quality_counts(spark, state_q).collect()) == sorted_rows(batch_q.collect())
     assert sorted_rows(jobs.intake_counts(spark, state_i).collect()) == sorted_rows(batch_i.collect())
