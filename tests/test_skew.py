@@ -1,5 +1,5 @@
-"""A key holding a third of all rows: the first-of-key join is split by
-adaptive execution instead of landing in one task, and the result is exact."""
+"""A key holding a third of all rows: first-of-key work spreads evenly over
+tasks instead of landing in one, and the result is exact."""
 
 from contextlib import contextmanager
 
@@ -39,17 +39,15 @@ def test_hot_key_is_split_and_result_exact(spark):
         **{
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "16",
         },
     ):
         out = first_of_key(df, ["k"], ["pos"], "first")
         rows = out.collect()
-        plan = out._jdf.queryExecution().executedPlan().toString()
+        sizes = [r["n"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
     firsts = [r for r in rows if r["first"]]
     assert len(rows) == 30_000 and len(firsts) == 5001
     assert {r["pos"] for r in firsts if r["k"] == "hot"} == {0}
-    assert "skew=true" in plan
+    assert max(sizes) < 2 * (30_000 / len(sizes))
