@@ -42,29 +42,35 @@ def match_count(left_counts: DataFrame, right_counts: DataFrame, keys: Sequence[
     )
 
 
+def matched_side(
+    df: DataFrame, other_counts: DataFrame, keys: Sequence[str], suffix: str
+) -> DataFrame:
+    """The records of ``df`` whose key occurs on the other side.
+
+    One row per matched record: the key values, the number of partners on the
+    other side, and the record's other columns with ``suffix``. The join meets
+    one row per key on the counts side, so a hot key is a skewed partition on
+    the records side only, which adaptive execution splits.
+    """
+    partners = other_counts.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("rows").alias("partners"))
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(partners[f"__o_{k}"])
+        cond = term if cond is None else cond & term
+    rest = [c for c in df.columns if c not in keys]
+    return df.join(partners, cond, "inner").select(
+        *keys, F.col("partners").cast("long"), *[F.col(c).alias(f"{c}{suffix}") for c in rest]
+    )
+
+
 def matched_rows(
     left: DataFrame, right: DataFrame, left_counts: DataFrame, right_counts: DataFrame,
     keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
-    """The records of each side that have a partner on the other side.
-
-    One row per matched record: the key values, ``side`` ('x' or 'y'), the
-    number of partners, and the record's other columns with the side's
-    suffix. Every pair is the product of the two sides' records under one
-    key; storing the sides instead of the pairs keeps the output linear in
-    the input when many records share a key.
-    """
-    out = None
-    for side, (df, other, sfx) in zip("xy", ((left, right_counts, suffixes[0]), (right, left_counts, suffixes[1]))):
-        partners = other.select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("rows").alias("partners"))
-        cond = None
-        for k in keys:
-            term = df[k].eqNullSafe(partners[f"__o_{k}"])
-            cond = term if cond is None else cond & term
-        rest = [c for c in df.columns if c not in keys]
-        part = df.join(partners, cond, "inner").select(
-            *keys, F.lit(side).alias("side"), F.col("partners").cast("long"),
-            *[F.col(c).alias(f"{c}{sfx}") for c in rest],
-        )
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    """The records of each side that have a partner on the other side, with
+    ``side`` 'x' or 'y'. Every pair is the product of the two sides' records
+    under one key; storing the sides instead of the pairs keeps the output
+    linear in the input when many records share a key."""
+    x = matched_side(left, right_counts, keys, suffixes[0]).withColumn("side", F.lit("x"))
+    y = matched_side(right, left_counts, keys, suffixes[1]).withColumn("side", F.lit("y"))
+    return x.unionByName(y, allowMissingColumns=True)

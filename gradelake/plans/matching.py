@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from gradelake import presets as P
-from gradelake.operators.matching import key_counts, matched_rows
+from gradelake.operators.matching import key_counts, matched_side
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.workspace import output_path
 
@@ -38,11 +38,13 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     keys = list(P.MATCH_KEYS)
     left, right = key_counts(math, keys), key_counts(por, keys)
     seen_pairs = Observation("match_pairs")
-    rows = matched_rows(math, por, left, right, keys).observe(
-        seen_pairs, F.sum(F.when(F.col("side") == "x", F.col("partners"))).alias("matched_pairs")
-    )
     root = (out_dir or output_path(spark, tables_dir, "matching")).rstrip("/")
-    rows.write.mode("overwrite").parquet(f"{root}/matched")
+    # Each side is its own write with one join, so adaptive execution can
+    # split a hot key's partition; the two folders form one table by ``side``.
+    matched_side(math, right, keys, "_x").observe(
+        seen_pairs, F.sum("partners").alias("matched_pairs")
+    ).write.mode("overwrite").parquet(f"{root}/matched/side=x")
+    matched_side(por, left, keys, "_y").write.mode("overwrite").parquet(f"{root}/matched/side=y")
     sides = gold_records(spark, tables_dir).select(P.SUBJECT).where(F.col(P.SUBJECT).isin(MATH, PORTUGUESE))
     per_side = {r[P.SUBJECT]: r["n"] for r in sides.groupBy(P.SUBJECT).agg(F.count(F.lit(1)).alias("n")).collect()}
     got = {**seen_pairs.get, "math_rows": per_side.get(MATH, 0), "portuguese_rows": per_side.get(PORTUGUESE, 0)}

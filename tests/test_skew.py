@@ -51,3 +51,40 @@ def test_hot_key_is_split_and_result_exact(spark):
     assert len(rows) == 30_000 and len(firsts) == 5001
     assert {r["pos"] for r in firsts if r["k"] == "hot"} == {0}
     assert max(sizes) < 2 * (30_000 / len(sizes))
+
+
+def test_matched_records_split_a_hot_key(spark):
+    from gradelake.operators.matching import key_counts, matched_side
+
+    left = skewed(spark).select("k", F.col("pos").alias("a"))
+    right = skewed(spark, 9_000).select("k", F.col("pos").alias("b"))
+    with settings(
+        spark,
+        **{
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+            "spark.sql.shuffle.partitions": "16",
+        },
+    ):
+        got, plans = {}, []
+        for side, (df, other) in {"x": (left, right), "y": (right, left)}.items():
+            out = matched_side(df, key_counts(other, ["k"]), ["k"], f"_{side}")
+            rows = out.collect()
+            got[side] = (len(rows), sum(r["partners"] for r in rows))
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+
+    def key(i):
+        return "hot" if i % 3 == 0 else f"k{i % 5000}"
+
+    lk = [key(i) for i in range(30_000)]
+    rk = [key(i) for i in range(9_000)]
+    lc = {k: lk.count(k) for k in set(lk)}
+    rc = {k: rk.count(k) for k in set(rk)}
+    pairs = sum(lc[k] * rc[k] for k in lc if k in rc)
+    assert got["x"] == (sum(lc[k] for k in lc if k in rc), pairs)
+    assert got["y"] == (sum(rc[k] for k in rc if k in lc), pairs)
+    assert "skew=true" in plans[0]
