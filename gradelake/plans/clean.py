@@ -27,7 +27,7 @@ from gradelake.operators.cleaning import (
     row_mean,
     threshold_flag,
 )
-from gradelake.operators.typing import trim_strings
+from gradelake.operators.coercion import trim_strings
 from gradelake.plans.records import staged_records
 from gradelake.workspace import output_path
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelake import presets as P
-from gradelake.operators.typing import coerce_numeric
+from gradelake.operators.coercion import coerce_numeric
 from gradelake.sources.tables import read_table
 
 STAGED_TABLE = "grade_records"

@@ -14,7 +14,7 @@ from gradelake.functions import (
     round_half_up,
     strip_outer_whitespace,
 )
-from gradelake.operators.typing import coerce_integer
+from gradelake.operators.coercion import coerce_integer
 
 
 def one_column(spark, values, type_="string"):
