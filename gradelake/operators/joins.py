@@ -9,6 +9,8 @@ splits skewed partitions.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +32,32 @@ class Materialized:
         return self.rows <= max_rows
 
 
+_scopes = threading.local()
+
+
+@contextlib.contextmanager
+def work_scope(spark):
+    """Delete, on leaving, the work tables ``materialize`` wrote inside.
+
+    Use it only around steps whose results no longer read those tables,
+    such as jobs that return what they wrote to their own outputs.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> Materialized:
     """Write ``df`` to a new folder under the session's shared folder, count
     its rows during the write, and return the table read back."""
@@ -37,6 +65,8 @@ def materialize(df: DataFrame) -> Materialized:
 
     spark = df.sparkSession
     path = fresh_path(spark, "work")
+    for made in getattr(_scopes, "stack", None) or []:
+        made.append(path)
     obs = Observation("materialize")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows") or 0)

@@ -13,7 +13,7 @@ from gradelake import presets as P
 from gradelake.functions.numbers import round_half_up
 from gradelake.functions.stats import exact_percentiles, pearson
 from gradelake.operators import aggregates as A
-from gradelake.operators.joins import materialize
+from gradelake.operators.joins import materialize, work_scope
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.sinks import read_run, write_run_snapshot
 from gradelake.workspace import output_path, run_stamp
@@ -124,11 +124,12 @@ def kpi_set(
     """
     run_ts = run_ts or run_stamp()
     root = (out_dir or output_path(spark, tables_dir, "kpi")).rstrip("/")
-    groups = materialize(kpi_groups(gold_records(spark, tables_dir))).frame
     listing = []
-    for name, df in kpi_tables(groups).items():
-        folder = write_run_snapshot(df, f"{root}/{name}", run_ts)
-        listing.append((name, run_ts, folder, spark.read.parquet(folder).count()))
+    with work_scope(spark):
+        groups = materialize(kpi_groups(gold_records(spark, tables_dir))).frame
+        for name, df in kpi_tables(groups).items():
+            folder = write_run_snapshot(df, f"{root}/{name}", run_ts)
+            listing.append((name, run_ts, folder, spark.read.parquet(folder).count()))
     return spark.createDataFrame(listing, "table string, run_ts string, location string, rows bigint")
 
 
