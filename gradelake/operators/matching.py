@@ -24,8 +24,9 @@ def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFr
 def match_count(left_counts: DataFrame, right_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number of matching pairs and rows on each side, from per-key counts.
 
-    Both inputs hold one row per key, so the join is one-to-one and a hot key
-    costs one row, however many records share it.
+    Both inputs hold one row per key, so the full outer join is one-to-one
+    and a hot key costs one row, however many records share it; one
+    aggregate then sums pairs and rows.
     """
     l = left_counts.select(*keys, F.col("rows").alias("__l"))
     r = right_counts.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("rows").alias("__r"))
@@ -33,12 +34,11 @@ def match_count(left_counts: DataFrame, right_counts: DataFrame, keys: Sequence[
     for k in keys:
         term = l[k].eqNullSafe(r[f"__r_{k}"])
         cond = term if cond is None else cond & term
-    pairs = l.join(r, cond, "inner").agg(F.sum(F.col("__l") * F.col("__r")).alias("matched_pairs"))
-    sides = l.agg(F.sum("__l").alias("math_rows")).crossJoin(r.agg(F.sum("__r").alias("portuguese_rows")))
-    return pairs.crossJoin(sides).select(
-        F.coalesce(F.col("matched_pairs"), F.lit(0)).cast("long").alias("matched_pairs"),
-        F.coalesce(F.col("math_rows"), F.lit(0)).cast("long").alias("math_rows"),
-        F.coalesce(F.col("portuguese_rows"), F.lit(0)).cast("long").alias("portuguese_rows"),
+    both = l.join(r, cond, "full_outer")
+    return both.agg(
+        F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).cast("long").alias("matched_pairs"),
+        F.coalesce(F.sum("__l"), F.lit(0)).cast("long").alias("math_rows"),
+        F.coalesce(F.sum("__r"), F.lit(0)).cast("long").alias("portuguese_rows"),
     )
 
 
