@@ -46,6 +46,7 @@ JOBS = {
         clean.pass_rate_by_school_subject, clean.outcomes_by_feature,
         quality.run_quality, quality.run_quality_with_uniqueness, quality.dq_quarantine,
         quality.dq_rule_breakdown, quality.quality_by_source_file, quality.quality_by_school,
+        quality.quality_by_load_week,
         quality.student_keys, quality.duplicate_student_keys, quality.update_run_ledger,
         quality.latest_dq_status, matching.match_sources, approx.approx_grade_percentiles,
         approx.approx_distinct_students, deliveries.file_deliveries, deliveries.attribute_null_rates,
