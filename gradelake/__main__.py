@@ -21,11 +21,11 @@ from gradelake.plans import (
     approx,
     clean,
     deliveries,
+    gated,
     gold,
     kpis,
     landing,
     matching,
-    pipeline,
     quality,
     ranking,
     report,
@@ -51,7 +51,7 @@ JOBS = {
         quality.latest_dq_status, matching.match_sources, approx.approx_grade_percentiles,
         approx.approx_distinct_students, deliveries.file_deliveries, deliveries.attribute_null_rates,
         landing.file_catalog, landing.pick_source_members, landing.label_source_files,
-        landing.build_staging, landing.build_gold, pipeline.gated_run,
+        landing.build_staging, landing.build_gold, gated.gated_run,
         streaming.stream_gold_ingest, streaming.stream_quality_counts, streaming.stream_intake_by_day,
     )
 }

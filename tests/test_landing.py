@@ -120,7 +120,7 @@ def test_corrupt_archive_is_an_error(spark, scratch):
 
 
 def test_gated_run_passes_and_stops_on_fail(spark, scratch):
-    from gradelake.plans.pipeline import QualityGateFailed, gated_run
+    from gradelake.plans.gated import QualityGateFailed, gated_run
 
     good = os.path.join(scratch, "good")
     drop = os.path.join(good, "incoming/2026/01/01/drop_a")
