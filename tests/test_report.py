@@ -41,3 +41,9 @@ def test_well_formed_report_passes(spark, small):
 def test_each_corruption_fails_its_check(spark, small, corrupt, failing):
     got = checks(corrupt(daily_report_frame(gold_records(spark, small))))
     assert got[failing] is False and got["all"] is False
+
+
+def test_table_without_sections_is_an_error(spark):
+    df = spark.createDataFrame([("GP", 1.0)], "school string, avg_g3 double")
+    with pytest.raises(Exception):
+        validate_report_frame(df).collect()
