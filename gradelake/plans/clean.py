@@ -132,13 +132,17 @@ def clean_and_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{root}/records")
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    """The clean rows: read from a clean table written by ``clean_and_enrich``
+    when ``clean_dir`` names one, otherwise computed from the staged records."""
+    if clean_dir:
+        return spark.read.parquet(f"{clean_dir.rstrip('/')}/records")
     return clean_frame(staged_records(spark, tables_dir))
 
 
-def pass_rate_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rate_by_subject(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Per subject: mean grades, mean pass flag and pass rate in percent."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, clean_dir)
     means = ["G1", "G2", "G3", "G_avg", "passed"]
     return clean.groupBy(P.SUBJECT).agg(
         *[round_half_even(F.avg(c), 2).alias(c) for c in means],
@@ -146,9 +150,9 @@ def pass_rate_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def pass_rate_by_school_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pass_rate_by_school_subject(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Pass rate and mean final grade per school and subject."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, clean_dir)
     return clean.groupBy("school", P.SUBJECT).agg(
         F.count(F.lit(1)).alias("students"),
         round_half_even(F.avg(P.FINAL_GRADE), 2).alias("mean_g3"),
@@ -156,14 +160,14 @@ def pass_rate_by_school_subject(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def outcomes_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcomes_by_feature(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Final-grade mean and pass rate per subject for each level of the
     derived features age band, study load and heavy alcohol use.
 
     The three features are unpivoted into ``(feature, level)`` rows and
     aggregated together in one pass.
     """
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, clean_dir)
     features = ["age_bin", "study_load", "alc_heavy"]
     long = clean.select(
         P.SUBJECT, P.FINAL_GRADE, "passed", *[F.col(f).cast("string").alias(f) for f in features]

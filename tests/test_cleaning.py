@@ -83,3 +83,15 @@ def test_ordered_categories_keep_their_levels(spark, small):
     schema = clean_frame(staged_records(spark, small)).schema
     assert schema["age_bin"].metadata == {"ordered": True, "levels": ["15-16", "17-18", "19-22"]}
     assert schema["study_load"].metadata["levels"] == [1, 2, 3, 4]
+
+
+def test_outcomes_from_a_written_clean_table(spark, small, scratch):
+    from gradelake.plans.clean import clean_and_enrich, pass_rate_by_subject
+    from tests.helpers import sorted_rows
+
+    clean_and_enrich(spark, small, out_dir=scratch)
+    from_table = pass_rate_by_subject(spark, small, clean_dir=scratch).collect()
+    computed = pass_rate_by_subject(spark, small).collect()
+    assert sorted_rows(from_table) == sorted_rows(computed)
+    audit = spark.read.parquet(f"{scratch}/audit").first()
+    assert audit["rows_out"] == spark.read.parquet(f"{scratch}/records").count()
