@@ -104,3 +104,11 @@ def test_student_key_writes_fractions_in_short_form(spark):
     df = spark.createDataFrame([(12.5,)], "age double")
     text = df.select(F.concat_ws("|", F.lit("x"), F.col("age").cast("string"))).first()[0]
     assert text == "x|12.5"
+
+
+def test_number_text_forms(spark):
+    from gradelake.functions.keys import number_text
+
+    df = spark.createDataFrame([(16.0,), (12.5,), (None,), (float("inf"),), (-3.0,)], "v double")
+    got = [r[0] for r in df.select(number_text(F.col("v"), "nan")).collect()]
+    assert got == ["16", "12.5", "nan", "inf", "-3"]
