@@ -39,3 +39,14 @@ def test_record_queries_stay_in_the_jvm(spark, small):
     for df in frames:
         p = plan(df)
         assert not any(node in p for node in PYTHON_NODES), p
+
+
+def test_subject_filter_reaches_the_scan(spark, small):
+    from gradelake import presets as P
+    from pyspark.sql import functions as F
+
+    gold = gold_records(spark, small).where(F.col(P.SUBJECT).isin(*P.SUBJECTS))
+    p = plan(gold.select("school", "G3"))
+    pushed = p.split("PushedFilters: ")[1].split("]")[0]
+    assert "In(subject" in pushed
+    assert p.split("ReadSchema: ")[1].split("\n")[0] == "struct<school:string,G3:string,subject:string>"
