@@ -50,6 +50,7 @@ JOBS = {
         quality.student_keys, quality.duplicate_student_keys, quality.update_run_ledger,
         quality.latest_dq_status, matching.match_sources, approx.approx_grade_percentiles,
         approx.approx_distinct_students, deliveries.file_deliveries, deliveries.attribute_null_rates,
+        deliveries.late_rows_by_school,
         landing.file_catalog, landing.pick_source_members, landing.label_source_files,
         landing.build_staging, landing.build_gold, gated.gated_run,
         streaming.stream_gold_ingest, streaming.stream_quality_counts, streaming.stream_intake_by_day,

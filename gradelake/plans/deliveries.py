@@ -54,6 +54,23 @@ def file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_rows_by_school(spark: SparkSession, tables_dir: str, late_hours: float = 24.0) -> DataFrame:
+    """Per school: files, rows, rows loaded more than ``late_hours`` after
+    their extraction, and the late share, to chase slow exporters.
+
+    The late test is a timestamp comparison, so it does not depend on the
+    session time zone; one aggregation with a distinct count of files.
+    """
+    staged = staged_records(spark, tables_dir).select("school", "source_file", "extracted_at", "loaded_at")
+    limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(late_hours * SECONDS_PER_HOUR))
+    late = F.col("loaded_at") > F.col("extracted_at") + limit
+    return staged.groupBy("school").agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).cast("long").alias("late_rows"),
+    ).withColumn("late_ratio", F.col("late_rows") / F.col("rows"))
+
+
 def attribute_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per attribute (and subject): rows, missing values, values present but
     not readable as numbers (measures only), and the share missing or
@@ -95,7 +112,12 @@ def attribute_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# SQL statement (DuckDB dialect) of the two profiles.
+# SQL statements (DuckDB dialect) of the profiles.
+LATE_ROWS_BY_SCHOOL_SQL = """SELECT school, count(DISTINCT source_file) AS files, count(*) AS rows,
+  count(*) FILTER (WHERE loaded_at > extracted_at + INTERVAL 24 HOURS) AS late_rows,
+  count(*) FILTER (WHERE loaded_at > extracted_at + INTERVAL 24 HOURS) / count(*) AS late_ratio
+FROM grade_records GROUP BY school"""
+
 FILE_DELIVERIES_SQL = """WITH per_line AS (
   SELECT source_file, line_no, count(*) AS rows, count(DISTINCT loaded_at) AS deliveries,
          min(extracted_at) AS extracted_at, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
