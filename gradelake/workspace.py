@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -56,6 +58,19 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return default_path(spark, *parts, uuid.uuid4().hex)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, so that Python code in tasks finds it there.
+
+    Done once for each Spark context; executors that join later get it too.
+    """
+    context = spark.sparkContext
+    if any(f.endswith(f"/{PACKAGE_FOLDER}.zip") for f in context.listFiles):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{PACKAGE_FOLDER}-"), PACKAGE_FOLDER)
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def run_stamp(now: _dt.datetime | None = None) -> str:
     """Run timestamp ``yyyyMMdd_HHmmss`` in UTC."""
     now = now or _dt.datetime.now(_dt.timezone.utc)
