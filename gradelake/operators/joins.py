@@ -21,12 +21,22 @@ from pyspark.sql.observation import Observation
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+def _delete(spark, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 @dataclass(frozen=True)
 class Materialized:
     """A table written once to the shared folder, with its row count."""
 
     frame: DataFrame
     rows: int
+    path: str
+
+    def discard(self) -> None:
+        """Delete the table, once nothing reads it any more."""
+        _delete(self.frame.sparkSession, self.path)
 
     def broadcastable(self, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
         return self.rows <= max_rows
@@ -51,11 +61,8 @@ def work_scope(spark):
         yield
     finally:
         stack.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
+            _delete(spark, path)
 
 
 def materialize(df: DataFrame) -> Materialized:
@@ -70,7 +77,7 @@ def materialize(df: DataFrame) -> Materialized:
     obs = Observation("materialize")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows") or 0)
-    return Materialized(spark.read.schema(df.schema).parquet(path), rows)
+    return Materialized(spark.read.schema(df.schema).parquet(path), rows, path)
 
 
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
