@@ -30,7 +30,9 @@ from gradelake.workspace import table_path
 #: Ratio of the largest to the smallest set size that share a division into segments.
 LEVEL_RATIO = 1.7
 #: Documents whose inverted lists one search holds.
-BLOCK = 64
+BLOCK = 128
+#: Bytes of each shingle hash that a search compares; 40 bits tell a few documents' shingles apart.
+HASH_BYTES = 5
 #: Cost of probing a list, relative to merging one entry, in choosing how many lists are long.
 PROBE_COST = 0.02
 
@@ -85,10 +87,21 @@ def _summaries(batches, words: int, percent: int):
 def _shingle_sets(batches, words: int):
     hashes = Remembered(word_hash)
     for batch, (_, texts, *_rest) in rows(batches):
-        sets = pa.array([shingles((t or b"").lower().split(), words, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        sets = pa.array([_shortened(shingles((t or b"").lower().split(), words, hashes)) for t in texts], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), sets, *batch.columns[2:]], names=["doc_id", "shingles", *batch.schema.names[2:]])
 
 
+def _shortened(hashes: np.ndarray) -> bytes:
+    """The leading bytes of sorted hashes; they stay in order."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _restored(short: bytes) -> np.ndarray:
+    whole = np.zeros((len(short) // HASH_BYTES, 8), np.uint8)
+    whole[:, :HASH_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, HASH_BYTES)
+    return np.unique(whole.view(">u8").ravel().astype(np.uint64))
+
+
 class InvertedLists:
     """For each shingle, the positions of the sets that hold it, in order."""
 
@@ -149,7 +162,7 @@ def linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     there are documents comes back: enough to connect them.
     """
     ids = group["doc_id"].to_numpy()
-    sets = [np.asarray(s, np.int64).view(np.uint64) for s in group["shingles"]]
+    sets = [_restored(s) for s in group["shingles"]]
     side = group["side"].to_numpy()
     across = side.min() != side.max()
     indexed = np.flatnonzero(side == side.max())
@@ -183,27 +196,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, bl
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     kind = "doc_id long, n_shingles long, digest binary, keys array<long>"
-    each = materialize(in_tasks(texts, partial(_summaries, words=words, percent=percent), kind)).frame
+    summaries = materialize(in_tasks(texts, partial(_summaries, words=words, percent=percent), kind))
+    each = materialize(summaries.frame.drop("keys")).frame
     # Equal sets are one node from here on: the smallest doc_id that has the set.
     first = materialize(each.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))).frame
-    keyed = each.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    meet = (
-        keyed.withColumn("u", F.min("doc_id").over(Window.partitionBy("key")))
-        .where("u <> doc_id")
-        .select("u", F.col("doc_id").alias("v"))
-        .distinct()
-    )
-    near = materialize(connected_components(materialize(meet).frame)).frame
+    keyed = summaries.frame.select("doc_id", F.explode("keys").alias("key")).withColumn("host", F.min("doc_id").over(Window.partitionBy("key")))
+    met = materialize(keyed.where("host <> doc_id").select("host", "doc_id").distinct())
+    summaries.discard()
+    guests = met.frame.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    met = materialize(guests.union(guests.select("host", F.col("host").alias("doc_id")).distinct()))
     blocks = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks")
-    large = materialize(near.groupBy("component").agg(blocks).where("blocks > 1")).frame
-    buckets = max(1, near.count() // block)
-    placed = near.join(large, "component", "left").select(
-        F.col("node").alias("doc_id"),
-        F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.col("component")).alias("place"),
-        F.coalesce("blocks", F.lit(1)).alias("blocks"),
-    )
-    sets = texts.join(placed, "doc_id").select("doc_id", "text", "place", "blocks")
-    sets = in_tasks(sets, partial(_shingle_sets, words=words), "doc_id long, shingles array<long>, place long, blocks int")
+    large = materialize(met.frame.groupBy("host").agg(blocks).where("blocks > 1")).frame
+    # Small groups share a search with others; large ones are searched block against block.
+    shared = F.pmod(F.xxhash64("host"), F.lit(met.rows // block + 1))
+    place = F.when(F.col("blocks").isNull(), shared).otherwise(F.col("host")).alias("place")
+    places = F.collect_set(F.struct(place, F.coalesce("blocks", F.lit(1)).alias("blocks"))).alias("places")
+    sets = texts.join(met.frame.join(large, "host", "left").groupBy("doc_id").agg(places), "doc_id").select("doc_id", "text", "places")
+    sets = in_tasks(sets, partial(_shingle_sets, words=words), "doc_id long, shingles binary, places array<struct<place:long,blocks:int>>")
+    sets = sets.select("doc_id", "shingles", F.inline("places"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select(
