@@ -29,8 +29,10 @@ from gradelake.workspace import table_path
 ORDER = 8
 #: Taken off each count and given to the backoff distribution.
 DISCOUNT = 0.9
+#: Counts below this are left to the backoff distribution.
+LEAST = 3
 #: Labelled documents of each class learned from, at most.
-SAMPLE = 6_000
+SAMPLE = 3_000
 #: One labelled document in this many sets the threshold instead of the counts.
 CALIBRATION = 5
 
@@ -85,19 +87,16 @@ class ToxicityModel:
         """Log-likelihood of a word in toxic documents against that in others."""
         return sum(self.seen[g] if g in self.seen else self.unseen.get(g[:-1], 0.0) for g in grams(word))
 
-    def fit(self, counts: tuple[dict[str, int], dict[str, int]], backoff: dict[str, int]) -> None:
-        """``counts``: of each gram in ordinary and in toxic documents."""
-        totals, taken = ([Counter(), Counter()] for _ in range(2))
-        for label in (0, 1):
-            for gram, n in counts[label].items():
-                totals[label][gram[:-1]] += n
-                taken[label][gram[:-1]] += min(n, DISCOUNT)
-        share = {h: [taken[c][h] / totals[c][h] if totals[c][h] else 1.0 for c in (0, 1)] for h in {*totals[0], *totals[1]}}
+    def fit(self, counts: tuple[dict[str, int], dict[str, int]], contexts: tuple[dict, dict], backoff: dict[str, int]) -> None:
+        """``counts``: of each gram in ordinary and in toxic documents; ``contexts``: what stands
+        before a character, with its count and the number of different characters after it."""
+        totals = [{h: n for h, (n, _) in contexts[c].items()} for c in (0, 1)]
+        share = {h: [DISCOUNT * contexts[c][h][1] / totals[c][h] if h in totals[c] else 1.0 for c in (0, 1)] for h in {*totals[0], *totals[1]}}
         self.unseen = {h: math.log(b / a) for h, (a, b) in share.items()}
         for gram in {*counts[0], *counts[1]}:
             before = gram[:-1]
             lower = min(1.0, backoff.get(gram[1:], 1) / max(backoff.get(gram[1:-1], 1), 1)) if len(gram) > 2 else 1 / 50
-            own = [max(counts[c].get(gram, 0) - DISCOUNT, 0) / max(totals[c][before], 1) + share[before][c] * lower for c in (0, 1)]
+            own = [max(counts[c].get(gram, 0) - DISCOUNT, 0) / max(totals[c].get(before, 0), 1) + share[before][c] * lower for c in (0, 1)]
             self.seen[gram] = math.log(own[1] / own[0])
 
     def calibrate(self, ratios: np.ndarray, labels: np.ndarray) -> None:
@@ -145,12 +144,17 @@ def learn(labelled: DataFrame, corpus: DataFrame, sample: int = SAMPLE) -> Toxic
     words = in_tasks(corpus.select("text"), _distinct_words, "word string").distinct()
     backoff = in_tasks(words, _backoff_counts, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     gram = F.col("gram")
-    needed = counted.select(F.explode(F.array(F.substr(gram, F.lit(2)), F.substr(gram, F.lit(2), F.length(gram) - 2))).alias("gram")).distinct()
-    shared = {r.gram: r.n for r in backoff.join(needed, "gram").collect()}
-    counts: tuple[dict, dict] = ({}, {})
-    for r in counted.collect():
+    context = F.substr(gram, F.lit(1), F.length(gram) - 1).alias("context")
+    contexts = counted.groupBy("toxic", context).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).where(F.col("n") >= LEAST)
+    frequent = materialize(counted.where(F.col("n") >= LEAST)).frame
+    needed = frequent.select(F.explode(F.array(F.substr(gram, F.lit(2)), F.substr(gram, F.lit(2), F.length(gram) - 2))).alias("gram")).distinct()
+    shared = {r.gram: r.n for r in backoff.join(needed, "gram").toLocalIterator()}
+    counts, before = ({}, {}), ({}, {})
+    for r in frequent.toLocalIterator():
         counts[r.toxic][r.gram] = r.n
-    model.fit(counts, shared)
+    for r in materialize(contexts).frame.toLocalIterator():
+        before[r.toxic][r.context] = (r.n, r.types)
+    model.fit(counts, before, shared)
     tried = in_tasks(chosen.where(aside).select("doc_id", "text"), partial(_ratios, model=model), "doc_id long, ratio double")
     known = tried.join(chosen.select("doc_id", "toxic"), "doc_id").select("ratio", "toxic").toPandas()
     model.calibrate(known["ratio"].to_numpy(), known["toxic"].to_numpy())
