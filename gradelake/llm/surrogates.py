@@ -86,26 +86,25 @@ def _surrogate(kind: Column, plain: Column, key: str, attempt: Column) -> Column
     return result.otherwise(_disguised(plain, digest))
 
 
-def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """(kind, plain, surrogate) for distinct entities (kind, plain).
+def surrogate_attempts(entities: DataFrame, key: str) -> DataFrame:
+    """(kind, plain, surrogate, attempt) for distinct entities (kind, plain).
 
     A surrogate that is an entity of the corpus itself, or that another entity got
     already, is drawn again until all differ.
     """
-    done, attempt = None, 0
-    left = materialize(entities)
+    left, attempt = materialize(entities), 0
     everything = left.frame.select("kind", F.col("plain").alias("surrogate"))
+    done = left.frame.select("*", F.lit("").alias("surrogate"), F.lit(0).alias("attempt")).limit(0)
     while left.rows:
         drawn = materialize(left.frame.withColumn("surrogate", _surrogate(F.col("kind"), F.col("plain"), key, F.lit(attempt)))).frame
-        taken = everything if done is None else everything.union(done.select("kind", "surrogate"))
-        free = drawn.join(taken.distinct(), ["kind", "surrogate"], "left_anti")
-        first = free.groupBy("kind", "surrogate").agg(F.min("plain").alias("plain")).select("kind", "plain", "surrogate")
-        done = materialize(first if done is None else done.union(first)).frame
+        free = drawn.join(everything.union(done.select("kind", "surrogate")).distinct(), ["kind", "surrogate"], "left_anti")
+        first = free.groupBy("kind", "surrogate").agg(F.min("plain").alias("plain")).select("kind", "plain", "surrogate", F.lit(attempt).alias("attempt"))
+        done = materialize(done.union(first)).frame
         rest = materialize(left.frame.join(done, ["kind", "plain"], "left_anti"))
         if attempt > 100 and rest.rows == left.rows:
             raise ValueError(f"{rest.rows} entities are too short for distinct surrogates")
         left, attempt = rest, attempt + 1
-    return done if done is not None else everything.select("kind", F.col("surrogate").alias("plain"), "surrogate")
+    return done
 
 
 def _as_written(value: Column, plain: Column, surrogate: Column) -> Column:
@@ -121,33 +120,46 @@ def _as_written(value: Column, plain: Column, surrogate: Column) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
 
 
+def _entities(text: Column) -> Column:
+    """The entities of a text in order: value, kind and plain form."""
+    women = F.regexp_extract_all(text, F.lit(PATTERNS["woman"]), F.lit(0))  # a title before a name isn't part of it
+
+    def described(value: Column) -> Column:
+        kind = F.when(F.array_contains(women, value), "woman").otherwise("man")
+        for name in ("phone", "card", "ip", "email"):
+            kind = F.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[name]})$")), name).otherwise(kind)
+        plain = F.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS['ip']})$")), value).otherwise(_plain(value))
+        return F.struct(value.alias("value"), kind.alias("kind"), plain.alias("plain"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), described)
+
+
 def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers, and names after a title.
 
     ``docs`` needs doc_id (unique) and text. All its columns come back, with the
     new text and ``n_replaced``; null texts stay null. ``key`` decides the
     surrogates: keep it secret, and keep it the same to get the same ones again.
+
+    A surrogate follows from the key and the entity alone, but for the few that
+    collide. Only those are joined back, so texts aren't shuffled.
     """
-    found = docs.select("doc_id", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values")).where(F.size("values") > 0)
-    each = materialize(found.select("doc_id", F.posexplode("values").alias("place", "value"))).frame
-    kind = F.lit(None).cast("string")
-    for name, pattern in reversed(PATTERNS.items()):
-        if name not in ("woman", "man"):
-            kind = F.when(F.regexp_like("value", F.lit(f"^(?:{pattern})$")), name).otherwise(kind)
-    # The title before a name tells its gender; it stands outside the match.
-    titled = docs.select("doc_id", *[F.regexp_extract_all("text", F.lit(PATTERNS[g]), F.lit(0)).alias(g) for g in ("woman", "man")])
-    women = titled.where(F.size("woman") > 0).select("doc_id", F.explode("woman").alias("value")).distinct().withColumn("woman", F.lit("woman"))
-    each = each.withColumn("kind", kind).join(materialize(women).frame, ["doc_id", "value"], "left")
-    each = each.select("doc_id", "place", "value", F.coalesce("kind", "woman", F.lit("man")).alias("kind"))
-    each = materialize(each.withColumn("plain", F.when(F.col("kind") == "ip", F.col("value")).otherwise(_plain(F.col("value"))))).frame
-    chosen = surrogates(each.select("kind", "plain").distinct(), key)
-    written = F.when(F.col("kind") == "ip", F.col("surrogate")).when(F.col("kind").isin("woman", "man"), F.initcap("surrogate")).otherwise(_as_written(F.col("value"), F.col("plain"), F.col("surrogate")))
-    new = each.join(chosen, ["kind", "plain"]).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("place", written.alias("new")))).alias("__new"))
-    whole = docs.join(materialize(new).frame, "doc_id", "left")
-    pieces = F.split("text", ANY, -1)
-    rebuilt = F.array_join(F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.get("__new", i)["new"], F.lit("")))), "")
-    text = F.when(F.col("__new").isNull(), F.col("text")).otherwise(rebuilt)
-    return whole.withColumn("text", text).select(*docs.columns, F.coalesce(F.size("__new"), F.lit(0)).alias("n_replaced"))
+    found = docs.select("doc_id", _entities(F.col("text")).alias("entities")).where(F.size("entities") > 0)
+    each = materialize(found.select("doc_id", F.inline("entities"))).frame
+    chosen = surrogate_attempts(each.select("kind", "plain").distinct(), key)
+    again = materialize(chosen.where("attempt > 0").select("kind", "plain", "attempt")).frame
+    redrawn = each.join(again, ["kind", "plain"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "plain", "attempt")).alias("__again"))
+    whole = docs.join(materialize(redrawn).frame, "doc_id", "left").withColumn("__entities", _entities(F.col("text")))
+
+    def new(e: Column) -> Column:
+        redone = F.filter("__again", lambda a: (a["kind"] == e["kind"]) & (a["plain"] == e["plain"]))
+        surrogate = _surrogate(e["kind"], e["plain"], key, F.coalesce(F.get(redone, F.lit(0))["attempt"], F.lit(0)))
+        return F.when(e["kind"] == "ip", surrogate).when(e["kind"].isin("woman", "man"), F.initcap(surrogate)).otherwise(_as_written(e["value"], e["plain"], surrogate))
+
+    whole = whole.withColumn("__new", F.transform("__entities", new))
+    rebuilt = F.array_join(F.transform(F.split("text", ANY, -1), lambda p, i: F.concat(p, F.coalesce(F.get("__new", i), F.lit("")))), "")
+    text = F.when(F.size("__new") > 0, rebuilt).otherwise(F.col("text"))
+    return whole.withColumn("text", text).select(*docs.columns, F.greatest(F.size(F.coalesce("__new", F.array())), F.lit(0)).alias("n_replaced"))
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
