@@ -11,6 +11,7 @@ every link. No set of all pairs is ever built, and no partner is left out.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 from functools import partial
 from hashlib import blake2b
 from itertools import groupby
@@ -106,6 +107,7 @@ class InvertedLists:
     """For each shingle, the positions of the sets that hold it, in order."""
 
     def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
         self.sizes = np.array([len(s) for s in sets], np.int64)
         values = np.concatenate(sets) if sets else np.empty(0, np.uint64)
         order = np.argsort(values, kind="stable")
@@ -113,8 +115,8 @@ class InvertedLists:
         self.values, starts = np.unique(values[order], return_index=True)
         self.bounds = np.append(starts, len(values))
 
-    def search(self, query: np.ndarray, percent: int) -> list[int]:
-        """Positions of the sets that link with ``query`` (DivideSkip).
+    def search(self, query: np.ndarray, percent: int, known: Callable[[int], bool] = lambda owner: False) -> list[int]:
+        """Positions of the sets that link with ``query`` (DivideSkip), but those already ``known``.
 
         A link needs at least ``least`` common shingles. The longest lists are
         set aside; the others are merged, and only sets that occur in enough of
@@ -135,7 +137,7 @@ class InvertedLists:
         found = []
         for owner, common in counts.items():
             size = int(self.sizes[owner])
-            if common < least - n_long or 100 * min(size, len(query)) < percent * max(size, len(query)):
+            if common < least - n_long or known(owner) or 100 * min(size, len(query)) < percent * max(size, len(query)):
                 continue
             common += self._probe(long, owner)
             if 100 * common >= percent * (size + len(query) - common):
@@ -143,15 +145,10 @@ class InvertedLists:
         return found
 
     def _probe(self, lists: np.ndarray, owner: int) -> int:
-        """In how many of ``lists`` the set ``owner`` occurs, by binary search in all at once."""
-        low, high = self.bounds[lists].copy(), self.bounds[lists + 1].copy()
-        end = high.copy()
-        while np.any(low < high):
-            middle = (low + high) // 2
-            right = (low < high) & (self.owners[np.minimum(middle, len(self.owners) - 1)] < owner)
-            low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
-        inside = low < end
-        return int(np.count_nonzero(self.owners[low[inside]] == owner))
+        """How many of ``lists`` hold the set ``owner``, by binary search of their shingles in it."""
+        own, wanted = self.sets[owner], self.values[lists]
+        at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+        return int(np.count_nonzero(own[at] == wanted))
 
 
 def linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -176,7 +173,7 @@ def linked(group: pd.DataFrame, percent: int) -> pd.DataFrame:
 
     links = []
     for i in np.flatnonzero(side == side.min()) if across else range(len(ids)):
-        for j in lists.search(sets[i], percent):
+        for j in lists.search(sets[i], percent, lambda j, i=int(i): top(int(indexed[j])) == top(i)):
             a, b = top(int(i)), top(int(indexed[j]))
             if a != b:
                 root[b] = a
