@@ -92,7 +92,7 @@ class LanguageModel:
         self.names = [*SCRIPTS, None]
         self.written = np.array([[s.get(f"script:{name}", 0) * 100 >= max(sum(s.values()), 1) for s in scripts] for name in self.names])
         vocabulary = sorted({g for x in self.langs for g in by_lang[x]})
-        table = np.array([[by_lang[x].get(g, 0) + 0.5 for x in self.langs] for g in vocabulary]).reshape(-1, len(self.langs))
+        table = np.array([[by_lang[x].get(g, 0) + 0.5 for x in self.langs] for g in vocabulary]).reshape(len(vocabulary), len(self.langs))
         logs = np.log(table / table.sum(axis=0)) if vocabulary else table
         self.table = np.vstack([logs - logs.mean(axis=1, keepdims=True), np.zeros(len(self.langs))])  # the last is for unknown ones
         self.keys = np.array([_packed(g)[0] for g in vocabulary], np.uint64)

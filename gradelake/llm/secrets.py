@@ -8,6 +8,7 @@ over the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +73,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _is_kind(number: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == number
+
+
 def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", widely: int = WIDELY) -> DataFrame:
     """Credentials of each document, and which of them look live.
 
@@ -101,7 +106,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "sour
     live = F.coalesce("live", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
     return result.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}") for i, k in enumerate(KINDS)],
+        *[F.size(F.filter("spans", _is_kind(i))).cast("long").alias(f"n_{k.name}") for i, k in enumerate(KINDS)],
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat(base, live))).alias("spans"),
         F.size(live).cast("long").alias("n_live"),

@@ -122,9 +122,8 @@ class InvertedLists:
         set aside; the others are merged, and only sets that occur in enough of
         them are looked up in the long lists.
         """
-        at = np.searchsorted(self.values, query)
-        at = at[at < len(self.values)]
-        at = at[np.isin(self.values[at], query)]
+        at = np.minimum(np.searchsorted(self.values, query), len(self.values) - 1)
+        at = at[self.values[at] == query]
         least = -(-percent * len(query) // 100)
         if len(at) < max(least, 1):
             return []
