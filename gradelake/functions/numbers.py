@@ -20,12 +20,17 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # character test plus ``try_cast`` replaces the regular expression.
 DECIMAL_CHARACTERS = "0123456789+-.eE"
 INTEGER_CHARACTERS = "0123456789+-"
-# White space removed around values: space, tab, LF, VT, FF, CR.
-WHITESPACE = " \t\n\u000b\f\r"
+# White space removed around values: all of Unicode's, no-break spaces included.
+WHITESPACE = (
+    " \t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+# The same white space around a value, as a DuckDB regular expression.
+OUTER_WHITESPACE_SQL = r"^[\s\v\pZ\x{1C}-\x{1F}\x{85}]+|[\s\v\pZ\x{1C}-\x{1F}\x{85}]+$"
 
 
 def strip_outer_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, CR, LF, VT, FF).
+    """Remove leading and trailing white space, no-break spaces included.
 
     ``trim`` without a character set removes only spaces.
     """

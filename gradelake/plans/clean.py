@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from gradelake import presets as P
-from gradelake.functions.numbers import parse_number, round_half_even, whole_number
+from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number, round_half_even, whole_number
 from gradelake.operators.cleaning import (
     COPIES,
     REMOVED_BY,
@@ -182,7 +182,7 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str, clean_dir: str | N
 # SQL statement (DuckDB dialect) of the cleaning steps: distinct data rows with their
 # copies, measures typed, text trimmed, and the step that removes each row.
 def _trim_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({c}, '{OUTER_WHITESPACE_SQL}', '', 'g')"
 
 
 def _int_sql(c: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
-from gradelake.functions.numbers import parse_number
+from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number
 from gradelake.plans.records import staged_records
 
 SECONDS_PER_HOUR = 3600.0
@@ -133,7 +133,7 @@ FROM per_file"""
 
 
 def _bad_sql(c: str) -> str:
-    text = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    text = f"regexp_replace({c}, '{OUTER_WHITESPACE_SQL}', '', 'g')"
     return (
         f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce(regexp_full_match({text}, "
         f"'[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') AND TRY_CAST({text} AS DOUBLE) IS NOT NULL, false))"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelake.functions.numbers import OUTER_WHITESPACE_SQL
 from gradelake import presets as P
 from gradelake.operators.coercion import coerce_numeric
 from gradelake.sources.tables import read_table
@@ -28,7 +29,7 @@ def gold_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _number_sql(column: str) -> str:
-    text = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    text = f"regexp_replace({column}, '{OUTER_WHITESPACE_SQL}', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({text}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
         f"THEN TRY_CAST({text} AS DOUBLE) END"

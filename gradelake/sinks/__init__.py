@@ -51,16 +51,11 @@ def write_run_snapshot(df: DataFrame, path: str, run_ts: str, column: str = "run
     """Save ``df`` as the run ``run_ts`` of a table partitioned by run.
 
     Earlier runs stay; writing the same ``run_ts`` again replaces only that
-    run. Returns the folder of this run.
+    run, also when there are no rows any more. Returns the folder of this run.
     """
-    (
-        df.withColumn(column, F.lit(run_ts))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-    return run_folder(path, run_ts, column)
+    folder = run_folder(path, run_ts, column)
+    df.drop(column).write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def run_folder(path: str, run_ts: str, column: str = "run_ts") -> str:

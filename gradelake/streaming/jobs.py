@@ -27,13 +27,11 @@ from gradelake import presets as P
 from gradelake.operators.quality import FAILED
 from gradelake.plans.quality import quality_matrix
 from gradelake.plans.records import STAGED_TABLE, TYPED_RECORDS_SQL, typed
-from gradelake.workspace import default_path
+from gradelake.workspace import default_path, path_exists, table_path
 
-STAGED_GLOB = f"{STAGED_TABLE}.parquet"
 
-
-def _stream_key(source_dir: str, glob: str) -> str:
-    return hashlib.sha1(f"{source_dir.rstrip('/')}|{glob}".encode()).hexdigest()[:16]
+def _stream_key(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def staged_stream(
@@ -90,8 +88,9 @@ def stream_gold_ingest_job(
 
 def stream_gold_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a gold table current from the staged-record files of ``tables_dir``."""
-    root = default_path(spark, "streams", "gold_ingest", _stream_key(tables_dir, STAGED_GLOB))
-    return stream_gold_ingest_job(spark, tables_dir, f"{root}/gold", f"{root}/checkpoint", STAGED_GLOB)
+    source = table_path(tables_dir, STAGED_TABLE)
+    root = default_path(spark, "streams", "gold_ingest", _stream_key(source))
+    return stream_gold_ingest_job(spark, source, f"{root}/gold", f"{root}/checkpoint")
 
 
 # Batches between compactions of the partial tables.
@@ -136,20 +135,19 @@ class PartialCounts:
 
     def _read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         base, done = self._latest_compaction(spark, upto)
-        try:
+        if path_exists(spark, self.partials):
             parts = spark.read.parquet(self.partials).where(F.col("batch_id") > done)
             if upto is not None:
                 parts = parts.where(F.col("batch_id") <= upto)
             parts = parts.select(*self.keys, *self.sums)
-        except Exception:
+        else:
             parts = spark.createDataFrame([], self.schema)
         return parts if base is None else base.select(*self.keys, *self.sums).unionByName(parts)
 
     def _latest_compaction(self, spark: SparkSession, upto: int | None) -> tuple[DataFrame | None, int]:
-        try:
-            marks = spark.read.parquet(self.compacted).select("upto").distinct()
-        except Exception:
+        if not path_exists(spark, self.compacted):
             return None, -1
+        marks = spark.read.parquet(self.compacted).select("upto").distinct()
         if upto is not None:
             marks = marks.where(F.col("upto") < upto)
         newest = marks.agg(F.max("upto")).first()[0]
@@ -206,8 +204,9 @@ def quality_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running quality counts over the staged-record files of ``tables_dir``."""
-    root = default_path(spark, "streams", "quality_counts", _stream_key(tables_dir, STAGED_GLOB))
-    return stream_quality_counts_job(spark, tables_dir, root, STAGED_GLOB)
+    source = table_path(tables_dir, STAGED_TABLE)
+    root = default_path(spark, "streams", "quality_counts", _stream_key(source))
+    return stream_quality_counts_job(spark, source, root)
 
 
 def intake_partials(batch: DataFrame, late_after: _dt.timedelta) -> DataFrame:
@@ -264,8 +263,9 @@ def intake_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_intake_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running intake counts over the staged-record files of ``tables_dir``."""
-    root = default_path(spark, "streams", "intake_by_day", _stream_key(tables_dir, STAGED_GLOB))
-    return stream_intake_by_day_job(spark, tables_dir, root, STAGED_GLOB)
+    source = table_path(tables_dir, STAGED_TABLE)
+    root = default_path(spark, "streams", "intake_by_day", _stream_key(source))
+    return stream_intake_by_day_job(spark, source, root)
 
 
 # SQL statement (DuckDB dialect) of the results once the whole stream is processed.

@@ -58,6 +58,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return default_path(spark, *parts, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists. A location that can't be read is an error, not absent."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, so that Python code in tasks finds it there.
 
