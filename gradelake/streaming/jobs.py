@@ -27,13 +27,19 @@ from gradelake import presets as P
 from gradelake.operators.quality import FAILED
 from gradelake.plans.quality import quality_matrix
 from gradelake.plans.records import STAGED_TABLE, TYPED_RECORDS_SQL, typed
-from gradelake.workspace import default_path, path_exists, table_path
+from gradelake.workspace import default_path, is_folder, path_exists, table_path
 
 
 def _stream_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def staged_source(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the staged table, which is one file or a folder of part files."""
+    path = table_path(tables_dir, STAGED_TABLE)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, path.rpartition("/")[2])
+
+
 def staged_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -88,9 +94,9 @@ def stream_gold_ingest_job(
 
 def stream_gold_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a gold table current from the staged-record files of ``tables_dir``."""
-    source = table_path(tables_dir, STAGED_TABLE)
-    root = default_path(spark, "streams", "gold_ingest", _stream_key(source))
-    return stream_gold_ingest_job(spark, source, f"{root}/gold", f"{root}/checkpoint")
+    source, glob = staged_source(spark, tables_dir)
+    root = default_path(spark, "streams", "gold_ingest", _stream_key(table_path(tables_dir, STAGED_TABLE)))
+    return stream_gold_ingest_job(spark, source, f"{root}/gold", f"{root}/checkpoint", glob)
 
 
 # Batches between compactions of the partial tables.
@@ -204,9 +210,9 @@ def quality_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running quality counts over the staged-record files of ``tables_dir``."""
-    source = table_path(tables_dir, STAGED_TABLE)
-    root = default_path(spark, "streams", "quality_counts", _stream_key(source))
-    return stream_quality_counts_job(spark, source, root)
+    source, glob = staged_source(spark, tables_dir)
+    root = default_path(spark, "streams", "quality_counts", _stream_key(table_path(tables_dir, STAGED_TABLE)))
+    return stream_quality_counts_job(spark, source, root, glob)
 
 
 def intake_partials(batch: DataFrame, late_after: _dt.timedelta) -> DataFrame:
@@ -263,9 +269,9 @@ def intake_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def stream_intake_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running intake counts over the staged-record files of ``tables_dir``."""
-    source = table_path(tables_dir, STAGED_TABLE)
-    root = default_path(spark, "streams", "intake_by_day", _stream_key(source))
-    return stream_intake_by_day_job(spark, source, root)
+    source, glob = staged_source(spark, tables_dir)
+    root = default_path(spark, "streams", "intake_by_day", _stream_key(table_path(tables_dir, STAGED_TABLE)))
+    return stream_intake_by_day_job(spark, source, root, glob)
 
 
 # SQL statement (DuckDB dialect) of the results once the whole stream is processed.
