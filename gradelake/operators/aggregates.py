@@ -124,13 +124,12 @@ def conditional_means(
 
 def box_stats(
     df: DataFrame, key: str, value: str, whisker: float = 1.5,
-    max_groups: int = 100_000,
 ) -> DataFrame:
     """Quartiles and whisker ends of ``value`` per group, as a box plot draws.
 
     Whiskers reach the furthest value within ``whisker`` interquartile ranges
     of the box, never inside it. Two aggregations: quartiles per group, then,
-    joined to the values (broadcast once their count proves them small), the
+    joined to the values (broadcast if their size proves them small), the
     whisker ends.
     """
     values = df.select(key, F.col(value).cast("double").alias("__v")).where(
@@ -145,12 +144,12 @@ def box_stats(
         (F.col("p75") + whisker * (F.col("p75") - F.col("p25"))).alias("__hi"),
     )
     quart = materialize(quart)
-    joined = join_small(values, quart, [key], max_rows=max_groups)
+    joined = join_small(values, quart, [key])
     ends = joined.groupBy(key).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("__wl"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("__wh"),
     )
-    both = join_small(quart.frame, ends, [key], max_rows=max_groups)
+    both = join_small(quart.frame, ends, [key])
     return both.select(
         key, "q1", "median", "q3",
         F.least(F.col("__wl"), F.col("q1")).alias("whisker_low"),
@@ -160,11 +159,11 @@ def box_stats(
 
 
 def box_outliers(
-    df: DataFrame, stats: DataFrame, key: str, value: str, max_groups: int = 100_000
+    df: DataFrame, stats: DataFrame, key: str, value: str
 ) -> DataFrame:
     """Rows of ``df`` whose value lies beyond the whiskers of their group."""
     fences = stats.select(key, F.col("whisker_low").alias("__wl"), F.col("whisker_high").alias("__wh"))
-    joined = join_small(df.where(F.col(value).isNotNull()), fences, [key], max_rows=max_groups)
+    joined = join_small(df.where(F.col(value).isNotNull()), fences, [key])
     return joined.where(
         (F.col(value) < F.col("__wl")) | (F.col(value) > F.col("__wh"))
     ).drop("__wl", "__wh")

@@ -2,9 +2,9 @@
 
 A side meant to be small is first written as a table in the shared folder
 while its rows are counted. Later steps read that table, so the side is
-computed once, its lineage is cut, and a broadcast is chosen only when the
-count proves it small; otherwise the join shuffles and adaptive execution
-splits skewed partitions.
+computed once, its lineage is cut, and Spark knows its size in bytes: it
+broadcasts the side if that is within ``spark.sql.autoBroadcastJoinThreshold``
+and otherwise shuffles, where adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-# Largest number of rows a small side may have to be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
 
 def _delete(spark, path: str) -> None:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,9 +35,6 @@ class Materialized:
         """Delete the table, once nothing reads it any more."""
         _delete(self.frame.sparkSession, self.path)
 
-    def broadcastable(self, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-        return self.rows <= max_rows
-
 
 _scopes = threading.local()
 
@@ -80,27 +74,20 @@ def materialize(df: DataFrame) -> Materialized:
     return Materialized(spark.read.schema(df.schema).parquet(path), rows, path)
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` computed once and read back from the shared folder."""
-    return materialize(df).frame
-
-
 def join_small(
     big: DataFrame,
     small: DataFrame | Materialized,
     on: list[str],
     how: str = "inner",
     null_safe: bool = True,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is broadcast only when its counted size is within
-    ``max_rows``; beyond that it is joined by a shuffle. Keys match null to
+    The small side is written first unless it is already. Keys match null to
     null when ``null_safe``.
     """
     side = small if isinstance(small, Materialized) else materialize(small)
-    right = F.broadcast(side.frame) if side.broadcastable(max_rows) else side.frame
+    right = side.frame
     if not null_safe:
         return big.join(right, on=on, how=how)
     renamed = right.select(

@@ -40,6 +40,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", partition_by: Sequence[s
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("lineSep", "\n")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

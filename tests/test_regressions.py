@@ -1,8 +1,12 @@
 """Cases that once lost data without an error."""
 
+import os
+
 from pyspark.sql import functions as F
 
+from gradelake import presets as P
 from gradelake.functions.numbers import parse_number, strip_outer_whitespace
+from gradelake.plans import landing
 from gradelake.sinks import read_run, write_run_snapshot
 from gradelake.sources.landed import bind_fields
 from gradelake.streaming.jobs import stream_intake_by_day
@@ -33,3 +37,31 @@ def test_stream_reads_a_table_of_part_files(spark, small, scratch):
     whole.repartition(3).write.parquet(f"{scratch}/grade_records.parquet")
     count = F.sum("rows")
     assert stream_intake_by_day(spark, scratch).agg(count).first() == stream_intake_by_day(spark, small).agg(count).first() == (whole.count(),)
+
+
+def test_landed_files_of_any_name_width_and_size(spark, scratch):
+    """Made-up files: brackets and spaces in names, a wide header, a carriage return in a field, a file of several blocks."""
+    drop = os.path.join(scratch, "in/a/b/c/d/e")
+    os.makedirs(drop)
+    extra = [f"x{i}" for i in range(70)]
+    with open(f"{drop}/student mat%41+[1].csv", "wb") as out:
+        out.write(";".join([*extra, *P.ATTRIBUTES]).encode() + b"\n")
+        for i in range(5000):
+            out.write(";".join([*["-"] * 70, *[str(i)] * len(P.ATTRIBUTES)]).encode() + b"\n")
+    with open(f"{drop}/student-por.csv", "wb") as out:
+        out.write(b'school;G3\nab\rc;7\n"d\re";8\r\n')
+    both = os.path.join(scratch, "in/a/b/c/d/f")
+    os.makedirs(both)
+    with open(f"{both}/student-mat-por.csv", "wb") as out:
+        out.write(b"school;G3\nZ;1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        staged = landing.build_staging(spark, f"{scratch}/in", f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = staged.select("subject", "line_no", "school", "G3").collect()
+    assert sorted(r[1:] for r in rows if r.subject == "Math") == [(i + 2, str(i), str(i)) for i in range(5000)]
+    assert sorted(r[1:] for r in rows if r.subject == "Portuguese") == [(2, "ab\rc", "7"), (3, "d\re", "8")]
+    dropped = spark.read.parquet(f"{scratch}/out_left_out").collect()
+    assert [tuple(r) for r in dropped] == [("staging", "a/b/c/d/f", "same_file", ["a/b/c/d/f/student-mat-por.csv"])]
