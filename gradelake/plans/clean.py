@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -36,6 +36,8 @@ log = logging.getLogger(__name__)
 DATA_COLUMNS = P.ATTRIBUTES + (P.SUBJECT,)
 TRIMMED = P.TEXT_ATTRIBUTES + (P.SUBJECT,)
 FEATURES = ("G_avg", "passed", "study_load", "alc_heavy", "age_bin")
+# Attributes that may account for the final grade.
+FACTORS = tuple(c for c in P.ATTRIBUTES if c not in P.GRADES)
 AUDIT_STEPS = ("bad_grades", "bad_age", "null_age", "negative_absences")
 
 
@@ -179,6 +181,31 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str, clean_dir: str | N
     )
 
 
+def grade_factors(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+    """Per subject and attribute, the share of the final grade's variation that lies between the attribute's levels.
+
+    Rows without the attribute or the final grade don't count. Grades are summed
+    per level before the shuffle; all later steps see one row per level.
+    ``explained`` is null where all final grades are the same.
+    """
+    clean = _clean(spark, tables_dir, clean_dir).where(F.col(P.FINAL_GRADE).isNotNull())
+    grade = F.col(P.FINAL_GRADE).cast("double").alias("grade")
+    long = clean.select(P.SUBJECT, grade, *[F.col(c).cast("string").alias(c) for c in FACTORS]).unpivot(
+        [P.SUBJECT, "grade"], list(FACTORS), "attribute", "level"
+    )
+    levels = long.where(F.col("level").isNotNull()).groupBy(P.SUBJECT, "attribute", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("grade").alias("total"), (F.var_pop("grade") * F.count(F.lit(1))).alias("within"),
+    )
+    whole = Window.partitionBy(P.SUBJECT, "attribute")
+    mean = F.sum("total").over(whole) / F.sum("n").over(whole)
+    between = levels.withColumn("between", F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2))
+    return between.groupBy(P.SUBJECT, "attribute").agg(
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("levels"),
+        F.try_divide(F.sum("between"), F.sum("between") + F.sum("within")).alias("explained"),
+    )
+
+
 # SQL statement (DuckDB dialect) of the cleaning steps: distinct data rows with their
 # copies, measures typed, text trimmed, and the step that removes each row.
 def _trim_sql(c: str) -> str:
@@ -246,3 +273,13 @@ OUTCOMES_BY_FEATURE_SQL = _MARKED_SQL + "\n" + "\nUNION ALL\n".join(
     f"FROM clean GROUP BY {f}, subject"
     for f in ("age_bin", "study_load", "alc_heavy")
 )
+
+_LEVELS_SQL = " UNION ALL ".join(
+    f"SELECT subject, '{c}' AS attribute, CAST({c} AS VARCHAR) AS level, CAST(G3 AS DOUBLE) AS grade FROM clean" for c in FACTORS
+)
+GRADE_FACTORS_SQL = f"""{_MARKED_SQL}, rated AS (SELECT * FROM ({_LEVELS_SQL}) WHERE level IS NOT NULL AND grade IS NOT NULL),
+means AS (SELECT *, avg(grade) OVER (PARTITION BY subject, attribute) AS mean,
+  avg(grade) OVER (PARTITION BY subject, attribute, level) AS level_mean FROM rated)
+SELECT subject, attribute, count(*) AS records, count(DISTINCT level) AS levels,
+  sum((level_mean - mean) ** 2) / nullif(sum((grade - mean) ** 2), 0) AS explained
+FROM means GROUP BY subject, attribute"""

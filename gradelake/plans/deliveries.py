@@ -54,6 +54,20 @@ def file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def redelivered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that repeat a line already loaded from the same file earlier, with the delay in hours.
+
+    Contents aren't compared. Copies of a line's first load are not repeats;
+    copies of a later load each give a row. First loads combine before their
+    shuffle, and the join can split a line that was loaded very often.
+    """
+    line = ["source_file", "line_no"]
+    loads = staged_records(spark, tables_dir).select(*line, "loaded_at")
+    first = loads.groupBy(*line).agg(F.min("loaded_at").alias("first_loaded_at"))
+    delay = _hours_between(F.col("loaded_at"), F.col("first_loaded_at")).alias("delay_hours")
+    return loads.join(first, line).where("loaded_at > first_loaded_at").select(*line, "loaded_at", "first_loaded_at", delay)
+
+
 def late_rows_by_school(spark: SparkSession, tables_dir: str, late_hours: float = 24.0) -> DataFrame:
     """Per school: files, rows, rows loaded more than ``late_hours`` after
     their extraction, and the late share, to chase slow exporters.
@@ -118,6 +132,11 @@ LATE_ROWS_BY_SCHOOL_SQL = """SELECT school, count(DISTINCT source_file) AS files
   count(*) FILTER (WHERE loaded_at > extracted_at + INTERVAL 24 HOURS) / count(*) AS late_ratio
 FROM grade_records GROUP BY school"""
 
+REDELIVERED_ROWS_SQL = """SELECT source_file, line_no, loaded_at, first_loaded_at,
+  (epoch_us(loaded_at) - epoch_us(first_loaded_at)) / 3.6e9 AS delay_hours
+FROM (SELECT *, min(loaded_at) OVER (PARTITION BY source_file, line_no) AS first_loaded_at FROM grade_records)
+WHERE loaded_at > first_loaded_at"""
+
 FILE_DELIVERIES_SQL = """WITH per_line AS (
   SELECT source_file, line_no, count(*) AS rows, count(DISTINCT loaded_at) AS deliveries,
          min(extracted_at) AS extracted_at, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at

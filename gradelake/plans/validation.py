@@ -1,8 +1,8 @@
-"""Structural checks of saved daily reports."""
+"""Structural checks of saved daily reports, and what changed between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
@@ -62,6 +62,25 @@ def validate_all_report_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each school's mean final grade and record count per saved report and subject, with the change since the last one.
+
+    The last one is the newest earlier run that has this school and subject. Of
+    several rows for them in one run, the one with the most records counts, then
+    the highest mean.
+    """
+    group = ["school", P.SUBJECT]
+    means = read_table(spark, tables_dir, SAVED_REPORTS).where(F.col("section") == MEANS)
+    runs = means.groupBy("run_ts", *group).agg(F.max(F.struct("n", "avg_g3")).alias("row")).select("run_ts", *group, "row.avg_g3", "row.n")
+    earlier = Window.partitionBy(*group).orderBy("run_ts")
+    return runs.select(
+        "*",
+        F.lag("run_ts").over(earlier).alias("previous_run_ts"),
+        (F.col("avg_g3") - F.lag("avg_g3").over(earlier)).alias("avg_g3_change"),
+        (F.col("n") - F.lag("n").over(earlier)).alias("n_change"),
+    )
+
+
 def latest_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the newest saved daily report, repeats kept."""
     return latest_run(read_table(spark, tables_dir, SAVED_REPORTS))
@@ -110,3 +129,9 @@ UNION ALL SELECT 'corr', corr_ok FROM c
 UNION ALL SELECT 'percentiles', percentiles_ok FROM c
 UNION ALL SELECT 'ranks', ranks_ok FROM c
 UNION ALL SELECT 'all', sections_ok AND avg_ok AND subjects_ok AND corr_ok AND percentiles_ok AND ranks_ok FROM c"""
+
+REPORT_CHANGES_SQL = """WITH runs AS (
+  SELECT run_ts, school, subject, avg_g3, n FROM report_runs WHERE section = 'avg_g3_by_school_subject'
+  QUALIFY row_number() OVER (PARTITION BY run_ts, school, subject ORDER BY n DESC NULLS LAST, avg_g3 DESC NULLS LAST) = 1)
+SELECT *, lag(run_ts) OVER w AS previous_run_ts, avg_g3 - lag(avg_g3) OVER w AS avg_g3_change, n - lag(n) OVER w AS n_change
+FROM runs WINDOW w AS (PARTITION BY school, subject ORDER BY run_ts)"""

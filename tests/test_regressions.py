@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from gradelake import presets as P
 from gradelake.functions.numbers import parse_number, strip_outer_whitespace
 from gradelake.plans import landing
+from gradelake.plans.deliveries import redelivered_rows
 from gradelake.sinks import read_run, write_run_snapshot
 from gradelake.sources.landed import bind_fields
 from gradelake.streaming.jobs import stream_intake_by_day
@@ -65,3 +66,13 @@ def test_landed_files_of_any_name_width_and_size(spark, scratch):
     assert sorted(r[1:] for r in rows if r.subject == "Portuguese") == [(2, "ab\rc", "7"), (3, "d\re", "8")]
     dropped = spark.read.parquet(f"{scratch}/out_left_out").collect()
     assert [tuple(r) for r in dropped] == [("staging", "a/b/c/d/f", "same_file", ["a/b/c/d/f/student-mat-por.csv"])]
+
+
+def test_redelivered_lines_by_hand(spark, scratch):
+    """Made-up loads of two lines: one delivered three times, its last load written twice."""
+    at = "timestamp'2026-01-0{} 12:00:00'".format
+    loads = [(1, 1), (1, 2), (1, 4), (1, 4), (2, 3)]
+    rows = " union all ".join(f"select 'f' source_file, {line}L line_no, {at(day)} loaded_at" for line, day in loads)
+    spark.sql(rows).write.parquet(f"{scratch}/grade_records.parquet")
+    found = redelivered_rows(spark, scratch).select("line_no", "delay_hours").collect()
+    assert sorted(tuple(r) for r in found) == [(1, 24.0), (1, 72.0), (1, 72.0)]
