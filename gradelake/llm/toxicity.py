@@ -65,12 +65,13 @@ def _distinct_words(batches: Iterable[pa.RecordBatch]):
         yield pa.RecordBatch.from_arrays([pa.array(list({w for t in texts for w in _words(t)}), pa.string())], names=["word"])
 
 
-def _backoff_counts(batches: Iterable[pa.RecordBatch]):
+def _backoff_counts(batches: Iterable[pa.RecordBatch], needed: frozenset[str]):
     found = Counter()
     for _, (words,) in rows(batches):
         for word in words:
-            found.update({g[1:] for g in grams(word) if len(g) > 1})
-            found.update({g[1:-1] for g in grams(word) if len(g) > 2})
+            parts = grams(word)
+            found.update(needed.intersection([g[1:] for g in parts]))
+            found.update(needed.intersection([g[1:-1] for g in parts]))
     yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["gram", "n"])
 
 
@@ -85,7 +86,11 @@ class ToxicityModel:
 
     def ratio(self, word: str) -> float:
         """Log-likelihood of a word in toxic documents against that in others."""
-        return sum(self.seen[g] if g in self.seen else self.unseen.get(g[:-1], 0.0) for g in grams(word))
+        total = 0.0
+        for gram in grams(word):
+            value = self.seen.get(gram)
+            total += self.unseen.get(gram[:-1], 0.0) if value is None else value
+        return total
 
     def fit(self, counts: tuple[dict[str, int], dict[str, int]], contexts: tuple[dict, dict], backoff: dict[str, int]) -> None:
         """``counts``: of each gram in ordinary and in toxic documents; ``contexts``: what stands
@@ -141,17 +146,18 @@ def learn(labelled: DataFrame, corpus: DataFrame, sample: int = SAMPLE) -> Toxic
     chosen = materialize(usable.where(place < share)).frame
     aside = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION)) == 0
     counted = materialize(in_tasks(chosen.where(~aside).select("toxic", "text"), _class_counts, "toxic int, gram string, n long").groupBy("toxic", "gram").agg(F.sum("n").alias("n"))).frame
-    words = in_tasks(corpus.select("text"), _distinct_words, "word string").distinct()
-    backoff = in_tasks(words, _backoff_counts, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     gram = F.col("gram")
     context = F.substr(gram, F.lit(1), F.length(gram) - 1).alias("context")
     contexts = counted.groupBy("toxic", context).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).where(F.col("n") >= LEAST)
     frequent = materialize(counted.where(F.col("n") >= LEAST)).frame
-    needed = frequent.select(F.explode(F.array(F.substr(gram, F.lit(2)), F.substr(gram, F.lit(2), F.length(gram) - 2))).alias("gram")).distinct()
-    shared = {r.gram: r.n for r in backoff.join(needed, "gram").toLocalIterator()}
     counts, before = ({}, {}), ({}, {})
     for r in frequent.toLocalIterator():
         counts[r.toxic][r.gram] = r.n
+    # Grams of the sample only, so the set is bounded; what is counted for them comes from all documents.
+    needed = frozenset(part for c in counts for g in c for part in (g[1:], g[1:-1]) if part)
+    words = in_tasks(corpus.select("text"), _distinct_words, "word string").distinct()
+    backoff = in_tasks(words, partial(_backoff_counts, needed=needed), "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    shared = {r.gram: r.n for r in materialize(backoff).frame.toLocalIterator()}
     for r in materialize(contexts).frame.toLocalIterator():
         before[r.toxic][r.context] = (r.n, r.types)
     model.fit(counts, before, shared)
