@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from gradelake.operators.joins import materialize
 from gradelake.workspace import table_path
 
+#: Titles that tell the gender of the name after them.
+TITLES = {"woman": "Mrs|Ms|Mme|Frau|Señora|Sra|Госпожа", "man": "Mr|Herr|Señor|Sr|Monsieur|Господин"}
 #: Kinds of entities, in the order in which they are tried at a position. No
 #: pattern can start inside a longer run of its characters, which keeps the search linear.
 PATTERNS = {
@@ -21,10 +23,10 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\d)(?:\d{16}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})(?!\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
-    "woman": r"(?<=\b(?:Mrs|Ms|Mme|Frau|Señora|Sra|Госпожа)\.? )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
-    "man": r"(?<=\b(?:Mr|Herr|Señor|Sr|Monsieur|Господин)\.? )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{'|'.join(TITLES.values())})\.? )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
 }
-ANY = "|".join(PATTERNS.values())
+#: Any entity. The look ahead passes over the inside of words, where none starts.
+ANY = rf"(?=[\d+(\p{{Lu}}-]|(?<!\w)\w)(?:{'|'.join(PATTERNS.values())})"
 
 #: Given names by gender and script, which stand in for each other.
 GIVEN = {
@@ -120,18 +122,19 @@ def _as_written(value: Column, plain: Column, surrogate: Column) -> Column:
     return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
 
 
-def _entities(text: Column) -> Column:
-    """The entities of a text in order: value, kind and plain form."""
-    women = F.regexp_extract_all(text, F.lit(PATTERNS["woman"]), F.lit(0))  # a title before a name isn't part of it
+def _with_entities(docs: DataFrame) -> DataFrame:
+    """``docs`` with the entities of each text in order (value, kind and plain form) and the pieces of text around them."""
 
-    def described(value: Column) -> Column:
-        kind = F.when(F.array_contains(women, value), "woman").otherwise("man")
+    def described(value: Column, before: Column) -> Column:
+        kind = F.when(F.regexp_like(F.right(before, F.lit(12)), F.lit(rf"(?<!\p{{L}})(?:{TITLES['woman']})\.? $")), "woman").otherwise("man")
         for name in ("phone", "card", "ip", "email"):
             kind = F.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS[name]})$")), name).otherwise(kind)
         plain = F.when(F.regexp_like(value, F.lit(f"^(?:{PATTERNS['ip']})$")), value).otherwise(_plain(value))
         return F.struct(value.alias("value"), kind.alias("kind"), plain.alias("plain"))
 
-    return F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), described)
+    found = docs.withColumn("__values", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    found = found.withColumn("__pieces", F.when(F.size("__values") > 0, F.split("text", ANY, -1)))
+    return found.withColumn("__entities", F.zip_with("__values", F.slice("__pieces", F.lit(1), F.size("__values")), described))
 
 
 def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
@@ -144,12 +147,12 @@ def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     A surrogate follows from the key and the entity alone, but for the few that
     collide. Only those are joined back, so texts aren't shuffled.
     """
-    found = docs.select("doc_id", _entities(F.col("text")).alias("entities")).where(F.size("entities") > 0)
-    each = materialize(found.select("doc_id", F.inline("entities"))).frame
+    found = _with_entities(docs.select("doc_id", "text")).select("doc_id", F.inline_outer("__entities"))
+    each = materialize(found.where("value is not null")).frame
     chosen = surrogate_attempts(each.select("kind", "plain").distinct(), key)
     again = materialize(chosen.where("attempt > 0").select("kind", "plain", "attempt")).frame
     redrawn = each.join(again, ["kind", "plain"]).groupBy("doc_id").agg(F.collect_set(F.struct("kind", "plain", "attempt")).alias("__again"))
-    whole = docs.join(materialize(redrawn).frame, "doc_id", "left").withColumn("__entities", _entities(F.col("text")))
+    whole = _with_entities(docs.join(materialize(redrawn).frame, "doc_id", "left"))
 
     def new(e: Column) -> Column:
         redone = F.filter("__again", lambda a: (a["kind"] == e["kind"]) & (a["plain"] == e["plain"]))
@@ -157,9 +160,8 @@ def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
         return F.when(e["kind"] == "ip", surrogate).when(e["kind"].isin("woman", "man"), F.initcap(surrogate)).otherwise(_as_written(e["value"], e["plain"], surrogate))
 
     whole = whole.withColumn("__new", F.transform("__entities", new))
-    rebuilt = F.array_join(F.transform(F.split("text", ANY, -1), lambda p, i: F.concat(p, F.coalesce(F.get("__new", i), F.lit("")))), "")
-    text = F.when(F.size("__new") > 0, rebuilt).otherwise(F.col("text"))
-    return whole.withColumn("text", text).select(*docs.columns, F.greatest(F.size(F.coalesce("__new", F.array())), F.lit(0)).alias("n_replaced"))
+    rebuilt = F.array_join(F.zip_with("__pieces", "__new", lambda piece, e: F.concat(piece, F.coalesce(e, F.lit("")))), "")
+    return whole.withColumn("text", F.coalesce(rebuilt, "text")).select(*docs.columns, F.coalesce(F.size("__pieces") - 1, F.lit(0)).alias("n_replaced"))
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
