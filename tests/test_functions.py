@@ -109,6 +109,6 @@ def test_student_key_writes_fractions_in_short_form(spark):
 def test_number_text_forms(spark):
     from gradelake.functions.keys import number_text
 
-    df = spark.createDataFrame([(16.0,), (12.5,), (None,), (float("inf"),), (-3.0,)], "v double")
+    df = spark.createDataFrame([(16.0,), (12.5,), (None,), (float("inf"),), (-3.0,), (0.0001,), (-1.5e-7,), (25000000.5,), (1e15,), (1.25e17,)], "v double")
     got = [r[0] for r in df.select(number_text(F.col("v"), "nan")).collect()]
-    assert got == ["16", "12.5", "nan", "inf", "-3"]
+    assert got == ["16", "12.5", "nan", "inf", "-3", "0.0001", "-0.00000015", "25000000.5", "1000000000000000", "125000000000000000"]
