@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.observation import Observation
-
 from gradelake import presets as P
-from gradelake.operators.matching import key_counts, matched_side
+from gradelake.operators.joins import materialize, work_scope
+from gradelake.operators.matching import matched_side
 from gradelake.plans.records import TYPED_RECORDS_SQL, gold_records
 from gradelake.workspace import output_path
 
@@ -28,28 +27,32 @@ def match_sources(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     Pairs are counted from per-key row counts on each side (a key held by
     ``m`` Math rows and ``p`` Portuguese rows gives ``m * p`` pairs), so a
-    key shared by many records never expands into its pairs. The matched
-    records of both sides are written, keyed, for review; the pair count is
-    observed in the final stage of that write (each matched Math record
-    contributes its number of partners), where task retries are counted
-    once. Rows per side come from a one-column aggregate.
+    key shared by many records never expands into its pairs. The counts of
+    both sides come from one aggregate, written once. The matched records of
+    both sides are written, keyed, for review.
     """
     math, por = _sides(spark, tables_dir)
     keys = list(P.MATCH_KEYS)
-    left, right = key_counts(math, keys), key_counts(por, keys)
-    seen_pairs = Observation("match_pairs")
     root = (out_dir or output_path(spark, tables_dir, "matching")).rstrip("/")
-    # Each side is its own write with one join, so adaptive execution can
-    # split a hot key's partition; the two folders form one table by ``side``.
-    matched_side(math, right, keys, "_x").observe(
-        seen_pairs, F.sum("partners").alias("matched_pairs")
-    ).write.mode("overwrite").parquet(f"{root}/matched/side=x")
-    matched_side(por, left, keys, "_y").write.mode("overwrite").parquet(f"{root}/matched/side=y")
-    sides = gold_records(spark, tables_dir).select(P.SUBJECT).where(F.col(P.SUBJECT).isin(MATH, PORTUGUESE))
-    per_side = {r[P.SUBJECT]: r["n"] for r in sides.groupBy(P.SUBJECT).agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {**seen_pairs.get, "math_rows": per_side.get(MATH, 0), "portuguese_rows": per_side.get(PORTUGUESE, 0)}
+    with work_scope(spark):
+        both = gold_records(spark, tables_dir).groupBy(*keys).agg(
+            F.count_if(F.col(P.SUBJECT) == MATH).alias("math_rows"),
+            F.count_if(F.col(P.SUBJECT) == PORTUGUESE).alias("portuguese_rows"),
+        )
+        counts = materialize(both.where("math_rows > 0 or portuguese_rows > 0")).frame
+        shared = counts.where("math_rows > 0 and portuguese_rows > 0")
+        # Each side is its own write with one join, so adaptive execution can
+        # split a hot key's partition; the two folders form one table by ``side``.
+        for side, records, partners in (("x", math, "portuguese_rows"), ("y", por, "math_rows")):
+            others = shared.select(*keys, F.col(partners).alias("rows"))
+            matched_side(records, others, keys, f"_{side}").write.mode("overwrite").parquet(f"{root}/matched/side={side}")
+        got = counts.agg(
+            F.sum(F.col("math_rows") * F.col("portuguese_rows")).alias("matched_pairs"),
+            F.sum("math_rows").alias("math_rows"),
+            F.sum("portuguese_rows").alias("portuguese_rows"),
+        ).first()
     return spark.createDataFrame(
-        [tuple(int(got.get(c) or 0) for c in ("matched_pairs", "math_rows", "portuguese_rows"))],
+        [tuple(int(got[c] or 0) for c in ("matched_pairs", "math_rows", "portuguese_rows"))],
         "matched_pairs bigint, math_rows bigint, portuguese_rows bigint",
     )
 
