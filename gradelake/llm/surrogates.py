@@ -47,6 +47,8 @@ ALPHABETS = (
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
 )
+#: A syllable in each script, whose letters are then exchanged, for surrogates that need more of them.
+SYLLABLES = {r"\p{IsCyrillic}": "на", r"\p{IsGreek}": "να"}
 DEFAULT_KEY = "gradelake"
 
 
@@ -74,18 +76,25 @@ def _disguised(text: Column, digest: Column) -> Column:
 
 
 def _surrogate(kind: Column, plain: Column, key: str, attempt: Column) -> Column:
-    """The replacement of a plain entity on its n-th attempt."""
+    """The replacement of a plain entity on its n-th attempt.
+
+    Names and mail addresses grow by a syllable with each attempt after the second,
+    so there are enough of them however many entities a corpus has.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, plain, attempt), 256)
     address = F.array_join(F.transform(F.split(plain, r"\."), lambda _, i: (_number(digest, i, 254) + 1).cast("string")), ".")
-    ending = F.regexp_extract(plain, r"\.[^.]*$", 0)
-    mail = F.concat(_disguised(F.substr(plain, F.lit(1), F.length(plain) - F.length(ending)), digest), ending)
-    result = F.when(kind == "ip", address).when(kind == "email", mail)
-    given = F.substring_index(plain, " ", 1)
+    syllable = F.lit("na")
+    for script, other in SYLLABLES.items():
+        syllable = F.when(F.regexp_like(plain, F.lit(script)), other).otherwise(syllable)
+    more = F.when(attempt > 1, F.repeat(syllable, attempt - 1)).otherwise("")
+    given, name = F.substring_index(plain, " ", 1), F.lit(None).cast("string")
     for (gender, _), names in GIVEN.items():
-        named = (kind == gender) & given.isin(names)
-        name = F.get(F.array(*map(F.lit, names)), _number(digest, F.lit(0), len(names)))
-        result = result.when(named, F.concat(name, _disguised(F.substr(plain, F.length(given) + 1), digest)))
-    return result.otherwise(_disguised(plain, digest))
+        name = F.when((kind == gender) & given.isin(names), F.get(F.array(*map(F.lit, names)), _number(digest, F.lit(0), len(names)))).otherwise(name)
+    ending = F.when(kind == "email", F.regexp_extract(plain, r"\.[^.]*$", 0)).otherwise("")
+    first = F.when(name.isNull(), 1).otherwise(F.length(given) + 1)
+    rest = F.substr(plain, first, F.length(plain) - F.length(ending) - first + 1)
+    rest = F.when(kind == "email", F.concat(more, rest)).when(kind.isin("woman", "man"), F.concat(rest, more)).otherwise(rest)
+    return F.when(kind == "ip", address).otherwise(F.concat(F.coalesce(name, F.lit("")), _disguised(rest, digest), ending))
 
 
 def surrogate_attempts(entities: DataFrame, key: str) -> DataFrame:
@@ -110,16 +119,17 @@ def surrogate_attempts(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _as_written(value: Column, plain: Column, surrogate: Column) -> Column:
-    """A surrogate with the punctuation and case of the entity it replaces."""
+    """A surrogate with the punctuation and case of the entity it replaces, after what it is longer by."""
+    longer = F.length(surrogate) - F.length(plain)
 
     def put(state: Column, c: Column) -> Column:
         following = F.substr(plain, state["at"], F.lit(1))
         same = F.lower(c) == following
-        new = F.substr(surrogate, state["at"], F.lit(1))
+        new = F.substr(surrogate, state["at"] + longer, F.lit(1))
         cased = F.when(c != F.lower(c), F.upper(new)).otherwise(new)
         return F.struct(F.concat(state["out"], F.when(same, cased).otherwise(c)).alias("out"), (state["at"] + same.cast("int")).alias("at"))
 
-    return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
+    return F.aggregate(F.split(value, ""), F.struct(F.substr(surrogate, F.lit(1), longer).alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
 
 
 def _with_entities(docs: DataFrame) -> DataFrame:

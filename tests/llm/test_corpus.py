@@ -111,6 +111,16 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len({found[i].text for i in range(7, 207)}) == 200
 
 
+def test_surrogates_never_run_out(spark):
+    # Made-up people and addresses: every name that could stand in for another one is taken itself.
+    short = [a + b for a in "bcdfghjklmnpqrstvwxyz" for b in "aeiou"]
+    names = [n.title() for n in [*surrogates.GIVEN["man", "latin"], *surrogates.GIVEN["man", "cyrillic"], *short]]
+    mails = [f"{b}@{a}.example" for a, b in short]
+    texts = [f"Mr. {n} said" for n in names] + [f"to {m} now" for m in mails]
+    found = {r.doc_id: r.text.split()[1] for r in surrogates.replace_entities(docs(spark, texts)).collect()}
+    assert len(set(found.values())) == len(texts) and not set(found.values()) & {*names, *mails}
+
+
 def test_threshold_search_matches_all_scores(spark):
     draw = np.random.default_rng(1)
     for dims in (2, 16):
