@@ -36,8 +36,9 @@ KINDS = (
 )
 #: From this many owners or repositories on, a value counts as a copied example.
 WIDELY = 3
-#: Different characters that a value has at least, to look live.
-VARIED = 8
+#: A value looks live if it has one different letter or digit for this many of its characters, and two at
+#: least. That leaves out placeholders such as ``xxxxxx``; of long values no more than ``VARIED`` are asked.
+CHARACTERS_EACH, VARIED = 8, 8
 REDACTED = "[secret]"
 
 
@@ -54,7 +55,9 @@ def _spans(text: Column, number: int, kind: Kind) -> Column:
     def add(state: Column, m: Column) -> Column:
         start = state["at"] + m["before"]
         end = start + F.length(m["whole"])
-        varied = F.size(F.array_distinct(F.split(m["value"], ""))) >= VARIED
+        letters = F.regexp_replace(F.lower(m["value"]), "^akia|[^a-z0-9]", "")
+        asked = F.greatest(F.lit(2), F.least(F.lit(VARIED), F.ceil(F.length(letters) / CHARACTERS_EACH)))
+        varied = F.size(F.array_distinct(F.split(letters, ""))) >= asked
         span = F.struct(
             start.alias("start"), F.lit(number).alias("kind"), end.alias("end"), (end - F.length(m["value"])).alias("value_start"),
             F.sha2(m["value"], 256).alias("hash"), varied.alias("varied"),

@@ -98,6 +98,14 @@ def test_secrets_of_one_owner_are_live(spark):
     assert own not in {r.doc_id: r.t for r in joined.select("doc_id", secrets.redacted(joined.text, joined.live).alias("t")).collect()}[0]
 
 
+def test_short_secrets_are_live_and_placeholders_not(spark):
+    # Made-up credentials.
+    live = ["password=hunter2", "token: 11223344", "secret=abc123", "AKIA" + "Q7RW" * 4, "f3" * 4 + "0a1b2c4d" * 7]
+    texts = [*live, "password=xxxxxx", "token: XXXX-xxxx-XXXX", "AKIA" + "X" * 16, "0" * 64, "secret=......"]
+    found = {r.doc_id: r.n_live for r in secrets.find_secrets(docs(spark, texts, sources=[str(i) for i in range(10)])).collect()}
+    assert [found[i] for i in range(10)] == [1] * 5 + [0] * 5
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up people and numbers.
     texts = ["ann.lee@mail.example and ANN.LEE@mail.example", "call 377-555-0271, ip 10.2.3.4", "Mrs. Clara Jones; Mr. Hugo Jones", "4003036626649762 4003 0366 2664 9762", None, "", "nothing"]
