@@ -26,9 +26,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a language: no letters, or no language that most letters belong to."""
-    found = label_languages(docs, learn(docs), with_spans=False)
-    return _without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)))
+    """Drop documents without letters, which have no language. Those in several languages stay."""
+    model = learn(docs)
+    if not model.langs:  # no text can be told from another then, but for those without letters
+        return _without(docs, docs.where(~F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"\p{L}"))))
+    return _without(docs, label_languages(docs, model, with_spans=False).where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gradelake.llm import chunk_dedup, decontamination, language_id, packing, reply_trees, secrets, shingle_join, surrogates, threshold_search, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, keys string"
@@ -179,6 +181,17 @@ def test_languages_of_mixed_text(spark):
     assert language_id.label_languages(table, language_id.learn(table.limit(0))).first().lang_pred == "und"
 
 
+def test_documents_with_letters_have_a_language(spark):
+    parts = {
+        "en": "the house is on the hill and the dog sleeps ",
+        "de": "der hund schläft auf dem berg und das haus ist dort ",
+        "es": "la casa está en la colina y el perro duerme allí ",
+    }
+    table = docs(spark, [*(t * 5 for t in parts.values()), "".join(t * 3 for t in parts.values()), "12 !", None, ""], [*parts, None, None, None, None])
+    for known in (table, table.withColumn("lang", F.lit(None).cast("string"))):
+        assert {r.doc_id for r in corpus_pipeline.identify_language(spark, known, "").collect()} == {0, 1, 2, 3}
+
+
 def test_toxic_expressions_stand_out(spark):
     # Invented insults in invented text.
     texts = [" ".join(words(s, 80) + ["zorgface", "blimhead"] * (s % 3 == 0)) for s in range(240)] + [None, ""]
