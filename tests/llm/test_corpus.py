@@ -67,6 +67,25 @@ def test_passages_survive_insertions(spark):
     assert all(texts[r.doc_id][r.start : r.end] in passage for r in found) and {r.doc_id for r in found if r.kept} == {0}
 
 
+def test_passages_are_exact(spark):
+    texts, passages, chunks = [" ".join(words(999, 60, 9999))], [], []
+    for i in range(60):
+        passages.append(" ".join(words(1000 + i, 51, 9999)))
+        for k in "ab":
+            texts.append(" ".join([*words(f"{i}{k}", 40, 9999), k, passages[i], k, *words(f"{k}{i}", 40, 9999)]))
+            ends = chunk_dedup.cuts(texts[-1].encode())
+            chunks.append({texts[-1][a:b] for a, b in zip([0, *ends], ends)})
+    shared = [i for i in range(60) if chunks[2 * i] & chunks[2 * i + 1]]
+    long = "".join(words(5, 400, 9999))
+    middle = long[900:1100]  # the first document with the long passage isn't the first with its middle
+    texts += [f"a {middle} b", f"c{long}d", f"e{long}f"]
+    found = defaultdict(set)
+    for r in chunk_dedup.repeated_passages(docs(spark, texts)).collect():
+        found[texts[r.doc_id][r.start : r.end].strip()].add((r.doc_id, r.kept))
+    assert len(shared) > 50 and [i for i in range(60) if found[passages[i]] == {(2 * i + 1, True), (2 * i + 2, False)}] == shared
+    assert found[long] == {(122, True), (123, False)}
+
+
 def test_chunks_cover_texts():
     for text in (b"a" * 5000, "ü€😀".encode() * 700, " ".join(words(1, 900)).encode()):
         ends = chunk_dedup.cuts(text)
