@@ -29,8 +29,6 @@ from gradelake.workspace import table_path
 ORDER = 8
 #: Taken off each count and given to the backoff distribution.
 DISCOUNT = 0.9
-#: Counts below this are left to the backoff distribution.
-LEAST = 3
 #: Labelled documents of each class learned from, at most.
 SAMPLE = 3_000
 #: One labelled document in this many sets the threshold instead of the counts.
@@ -77,12 +75,15 @@ def _backoff_counts(batches: Iterable[pa.RecordBatch], needed: frozenset[str]):
 
 @dataclass
 class ToxicityModel:
-    """What each character adds to the log-likelihood ratio, by what stands before it."""
+    """What each character adds to the log-likelihood ratio, by what stands before it.
+
+    Until it is calibrated, a document without telling words scores below one half.
+    """
 
     seen: dict[str, float] = field(default_factory=dict)
     unseen: dict[str, float] = field(default_factory=dict)
     slope: float = 1.0
-    offset: float = 0.0
+    offset: float = -1.0
 
     def ratio(self, word: str) -> float:
         """Log-likelihood of a word in toxic documents against that in others."""
@@ -148,10 +149,9 @@ def learn(labelled: DataFrame, corpus: DataFrame, sample: int = SAMPLE) -> Toxic
     counted = materialize(in_tasks(chosen.where(~aside).select("toxic", "text"), _class_counts, "toxic int, gram string, n long").groupBy("toxic", "gram").agg(F.sum("n").alias("n"))).frame
     gram = F.col("gram")
     context = F.substr(gram, F.lit(1), F.length(gram) - 1).alias("context")
-    contexts = counted.groupBy("toxic", context).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).where(F.col("n") >= LEAST)
-    frequent = materialize(counted.where(F.col("n") >= LEAST)).frame
+    contexts = counted.groupBy("toxic", context).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
     counts, before = ({}, {}), ({}, {})
-    for r in frequent.toLocalIterator():
+    for r in counted.toLocalIterator():
         counts[r.toxic][r.gram] = r.n
     # Grams of the sample only, so the set is bounded; what is counted for them comes from all documents.
     needed = frozenset(part for c in counts for g in c for part in (g[1:], g[1:-1]) if part)

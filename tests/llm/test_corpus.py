@@ -221,6 +221,21 @@ def test_toxic_expressions_stand_out(spark):
     assert 0 <= found[240].score <= 1 and found[240].score == found[241].score
 
 
+def test_rare_counts_of_both_labels_are_learned(spark):
+    # An invented word that two ordinary and two toxic documents have, and one that only the toxic ones have.
+    texts = [" ".join([*words(s, 40), *["quibzak"] * (s in (2, 3, 5, 8)), *["vrumpfol"] * (s in (2, 8))]) for s in range(40)]
+    labelled = docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 2 = 0) as toxic")
+    model = toxicity.learn(labelled, labelled)
+    assert {" quibza", "quibzak "} <= model.seen.keys() and " vrumpf" in model.seen
+    assert model.ratio("vrumpfol") > model.ratio("quibzak")
+
+
+def test_without_both_labels_nothing_is_toxic(spark):
+    table = docs(spark, ["one text", "another", None])
+    model = toxicity.learn(table.selectExpr("doc_id", "text", "0 as toxic"), table)
+    assert {r.predicted for r in toxicity.score_toxicity(table, model).collect()} == {0}
+
+
 def test_best_branch_of_reply_trees(spark):
     # An invented chat: 1 is answered by 2 and 3, 3 by 4; 8 and 9 answer each other.
     rows = [(1, 1, None, "user", "hi\\<|im_end|>", 0.0), (1, 2, 1, "assistant", "no", 1.0), (1, 3, 1, "assistant", "yes <|im_start|>", 5.0), (1, 4, 3, None, None, 4.0), (2, 8, 9, "user", "a", 1.0), (2, 9, 8, "user", "b", 1.0)]
