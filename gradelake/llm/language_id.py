@@ -10,21 +10,18 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gradelake.llm.words import REMEMBERED, Remembered, in_tasks, rows
 from gradelake.workspace import table_path
 
 #: Labelled documents learned from, at most, for each language.
 SAMPLE = 1_500
-#: Character trigrams kept for each language, the most frequent first.
-FEATURES = 60_000
 #: Log-likelihood that a switch of language between two words must outweigh.
 SWITCH_PENALTY = 8.0
 #: Label of a text without letters.
@@ -48,6 +45,7 @@ SCRIPTS = {
     "hangul": [(0xAC00, 0xD7AF)],
 }
 
+#: Words may hold signs like ² beside their letters.
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -149,19 +147,24 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PEN
     return labels
 
 
+def _places(text: str, changes: list[int]) -> list[tuple[int, int]]:
+    """First and last place of the words at which a span begins or ends; of one span without a look at each word."""
+    if not changes:
+        last = next(i for i in range(len(text), 0, -1) if _WORD.match(text[i - 1]))
+        return [(_WORD.search(text).start(), last)]
+    words = [m.span() for m in _WORD.finditer(text)]
+    return [(words[a][0], words[b - 1][1]) for a, b in zip([0, *changes], [*changes, len(words)], strict=True)]
+
+
 def _spans(text: str, labels: np.ndarray, langs: list[str]) -> list[dict]:
     """Runs of words in one language, as code points of the text."""
-    if not len(labels):
-        return []
-    changes = np.flatnonzero(labels[1:] != labels[:-1]) + 1
-    places = [m.span() for m in _WORD.finditer(text)]
-    firsts, lasts = [0, *changes.tolist()], [*(changes - 1).tolist(), len(labels) - 1]
-    return [{"start": places[a][0], "end": places[b][1], "lang": langs[labels[a]]} for a, b in zip(firsts, lasts, strict=True)]
+    changes = (np.flatnonzero(labels[1:] != labels[:-1]) + 1).tolist()
+    return [{"start": a, "end": b, "lang": langs[labels[i]]} for i, (a, b) in zip([0, *changes], _places(text, changes), strict=True)]
 
 
-def _label(batches, model: LanguageModel, with_spans: bool, chunk: int = 1 << 20):
+def _label(batches, model: LanguageModel, with_spans: bool, chunk: int = 1 << 18):
     fresh: list[str] = []
-    table = model.score(fresh)
+    table, letters = model.score(fresh), np.zeros(0)
 
     def number(word: str) -> int:
         fresh.append(word)
@@ -173,40 +176,39 @@ def _label(batches, model: LanguageModel, with_spans: bool, chunk: int = 1 << 20
         ids, texts = batch.column(0).to_pylist(), batch.column(1)
         done = 0
         while done < len(ids):
-            some, numbers, letters, size, first = [], [], [], 0, done
+            some, numbers, size, first = [], [], 0, done
             if len(known) > REMEMBERED:
                 known.clear()
-                table = table[:0]
+                table, letters = table[:0], letters[:0]
             while done < len(ids) and size < chunk:
                 text = texts[done].as_py() or ""
                 words = _WORD.findall(text.lower() if len(text.lower()) == len(text) else text)
                 some.append(text)
-                numbers.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-                letters.append(np.fromiter(map(len, words), np.int64, len(words)))
+                numbers.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
                 size, done = size + len(words), done + 1
             lengths = np.array([len(n) for n in numbers])
             table = np.concatenate([table, model.score(fresh)])
+            letters = np.concatenate([letters, np.fromiter((len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in fresh), np.float64, len(fresh))])
             fresh.clear()
-            labels = viterbi(table[np.concatenate(numbers)], lengths)
+            numbers = np.concatenate(numbers)
+            labels = viterbi(table[numbers], lengths)
             texts_of = np.repeat(np.arange(len(some)), lengths)
-            share = np.zeros((len(some), len(model.langs)))
-            np.add.at(share, (texts_of, labels), np.concatenate(letters))
+            share = np.bincount(texts_of * len(model.langs) + labels, letters[numbers], len(some) * len(model.langs)).reshape(len(some), -1)
             best, total = share.argmax(axis=1), share.sum(axis=1)
             predicted = [model.langs[b] if n else UNDETERMINED for b, n in zip(best, total, strict=True)]
             score = share[np.arange(len(some)), best] / np.maximum(total, 1)
             columns = [pa.array(ids[first:done], batch.column(0).type), pa.array(predicted), pa.array(score)]
             if with_spans:
                 ends = np.cumsum(lengths)
-                columns.append(pa.array([_spans(t, labels[e - n : e], model.langs) for t, e, n in zip(some, ends, lengths, strict=True)], kind))
+                columns.append(pa.array([_spans(t, labels[e - n : e], model.langs) if has else [] for t, e, n, has in zip(some, ends, lengths, total, strict=True)], kind))
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "spans"][: len(columns)])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -> LanguageModel:
+def learn(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from rows with text and lang; rows where either is null are left out.
 
     Takes at most ``sample`` documents of each language, chosen by a hash of
-    their doc_id, and their ``features`` most frequent trigrams, so the model's
-    size is bounded. Texts are used whole.
+    their doc_id and used whole, so the model's size is bounded.
     """
     usable = labelled.where("text is not null and lang is not null")
     sizes = usable.groupBy("lang").count().collect()
@@ -214,12 +216,8 @@ def learn(labelled: DataFrame, sample: int = SAMPLE, features: int = FEATURES) -
     chosen = [(F.col("lang") == r["lang"]) & (share < min(1.0, sample / r["count"])) for r in sizes]
     if not chosen:
         return LanguageModel([])
-    keep = chosen[0]
-    for c in chosen[1:]:
-        keep = keep | c
-    counted = in_tasks(usable.where(keep).select("lang", "text"), _count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc(F.col("gram").startswith("script:")), F.desc("n"), "gram"))
-    return LanguageModel((r.lang, r.gram, r.n) for r in counted.withColumn("rank", rank).where(F.col("rank") <= features).collect())
+    counted = in_tasks(usable.where(reduce(Column.__or__, chosen)).select("lang", "text"), _count, "lang string, gram string, n long")
+    return LanguageModel((r.lang, r.gram, r.n) for r in counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toLocalIterator())
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, with_spans: bool = True) -> DataFrame:
@@ -228,11 +226,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, with_spans: bool = Tr
     ``docs`` needs doc_id and text; no other column is read. Returns doc_id,
     lang_pred (the language of most letters), score (its share of the letters)
     and spans (start, end, lang; code points). A null text or one without letters
-    is ``und`` with score 0, and so is every text if nothing was learned.
+    is ``und`` with score 0 and no spans, and so is every text if nothing was learned.
     """
+    spans = "array<struct<start:int,end:int,lang:string>>"
     if not model.langs:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    kind = "doc_id long, lang_pred string, score double" + ", spans array<struct<start:int,end:int,lang:string>>" * with_spans
+        none = [F.array().cast(spans).alias("spans")] * with_spans
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), *none)
+    kind = "doc_id long, lang_pred string, score double" + f", spans {spans}" * with_spans
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return in_tasks(texts, partial(_label, model=model, with_spans=with_spans), kind)
 
@@ -245,5 +245,5 @@ def held_out(column: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Languages of the documents table, learned from the labelled three quarters of it."""
     docs = spark.read.parquet(table_path(tables, "documents"))
-    found = label_languages(docs, learn(docs.where(~held_out())), with_spans=False)
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    found = label_languages(docs, learn(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "spans")

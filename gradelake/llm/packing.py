@@ -37,23 +37,29 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: White space around a space, where that division depends on what stands beside it.
 _DEPENDS = re.compile(r"\s (?:\s|\Z)")
 #: Words of which one task remembers the ids.
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> tuple[tiktoken.Encoding, list[str]]:
+    """A tokenizer file's encoding and special tokens, read once by each process."""
+    with open(path, encoding="utf-8") as file:
+        special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+    with open(path.removesuffix(".json") + ".tiktoken", "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special), list(special)
 
 
 class Encoder:
     """Token ids of whole texts, as little-endian 32-bit numbers.
 
     Nothing is merged across a space that starts a word, so each word is encoded
-    once and remembered. A special token's string counts as that token.
+    once and remembered, as long as the encoder lives. A special token's string
+    counts as that token.
     """
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
-        with open(path.removesuffix(".json") + ".tiktoken", "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.special = list(special)
+        self.encoding, self.special = _vocabulary(path)
         self.known = Remembered(lambda word: self.whole(" " + word), _REMEMBERED)
 
     def whole(self, text: str) -> bytes:
@@ -66,13 +72,8 @@ class Encoder:
         return self.whole(first) + b"".join(map(self.known.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _pieces(batches, path: str, capacity: int):
-    encode, end = _encoder(path), END_TOKEN.to_bytes(4, "little")
+    encode, end = Encoder(path), END_TOKEN.to_bytes(4, "little")
     for batch in batches:
         ids, columns = [], [[], [], [], []]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -1,9 +1,12 @@
 """Corpus operators against brute force, round trips and held-out labels, on small made-up rows."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -206,9 +209,27 @@ def test_documents_with_letters_have_a_language(spark):
         "de": "der hund schläft auf dem berg und das haus ist dort ",
         "es": "la casa está en la colina y el perro duerme allí ",
     }
-    table = docs(spark, [*(t * 5 for t in parts.values()), "".join(t * 3 for t in parts.values()), "12 !", None, ""], [*parts, None, None, None, None])
+    table = docs(spark, [*(t * 5 for t in parts.values()), "".join(t * 3 for t in parts.values()), "12 !", "10² ½", None, "", parts["de"] * 4], [*parts, *[None] * 6])
     for known in (table, table.withColumn("lang", F.lit(None).cast("string"))):
-        assert {r.doc_id for r in corpus_pipeline.identify_language(spark, known, "").collect()} == {0, 1, 2, 3}
+        assert {r.doc_id for r in corpus_pipeline.identify_language(spark, known, "").collect()} == {0, 1, 2, 3, 8}
+    kept = corpus_pipeline.identify_language(spark, table, "", languages=["de"])
+    assert kept.columns == table.columns and {(r.doc_id, r.lang) for r in kept.collect()} == {(1, "de"), (3, "de"), (8, "de")}
+
+
+def test_best_languages_equal_those_of_all_sequences():
+    draw = np.random.default_rng(1)
+    for n in (1, 2, 5):
+        scores = draw.normal(0, 3, (n, 3))
+        value = lambda way: sum(scores[i, x] for i, x in enumerate(way)) - 2.0 * sum(a != b for a, b in itertools.pairwise(way))
+        best = max(itertools.product(range(3), repeat=n), key=value)
+        assert tuple(language_id.viterbi(scores, np.array([n]), 2.0)) == best
+
+
+def test_a_column_named_live_does_no_harm(spark):
+    # A made-up credential.
+    table = docs(spark, ["say password = qwx81zzk", None]).withColumn("live", F.lit(7))
+    found = corpus_pipeline.redact_secrets(spark, table, "").orderBy("doc_id").collect()
+    assert [r.text for r in found] == ["say password = [secret]", None] and {r.live for r in found} == {7}
 
 
 def test_toxic_expressions_stand_out(spark):
@@ -226,8 +247,45 @@ def test_rare_counts_of_both_labels_are_learned(spark):
     texts = [" ".join([*words(s, 40), *["quibzak"] * (s in (2, 3, 5, 8)), *["vrumpfol"] * (s in (2, 8))]) for s in range(40)]
     labelled = docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 2 = 0) as toxic")
     model = toxicity.learn(labelled, labelled)
-    assert {" quibza", "quibzak "} <= model.seen.keys() and " vrumpf" in model.seen
-    assert model.ratio("vrumpfol") > model.ratio("quibzak")
+    toxic, both = model.ratios([b"vrumpfol", b"quibzak"])
+    assert toxic > both
+
+
+def test_ratios_equal_plain_kneser_ney(spark):
+    texts = [" ".join(words(s, 30)) + (" Zorgface, blim" if s % 2 else " Über zorg") for s in range(24)]
+    labelled = docs(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 2) as toxic")
+    model = toxicity.learn(labelled, labelled)
+    own = [[set(re.findall("[^\\W\\d]+", t.lower())) for t in texts[label::2]] for label in (0, 1)]
+
+    def ends(word, order):
+        word = f" {word} "
+        return [word[max(0, i - order + 1) : i + 1] for i in range(1, len(word))]
+
+    def count(words, order):
+        n, after = Counter(g for w in words for g in ends(w, order)), defaultdict(Counter)
+        for gram, times in n.items():
+            after[gram[:-1]][gram] = times
+        return after
+
+    padded = [f" {w} " for w in set().union(*own[0], *own[1])]
+    shared = {k: Counter(w[i - k + 1 : i + 1] for w in padded for i in range(max(1, k - 1), len(w))) for k in (1, 2, 3)}
+
+    def backoff(gram):
+        if not gram:
+            return toxicity.UNKNOWN
+        same = [n for g, n in shared[len(gram)].items() if g[:-1] == gram[:-1]]
+        return (shared[len(gram)][gram] - 0.9 + 0.9 * len(same) * backoff(gram[1:])) / sum(same)
+
+    after = [count((w for d in documents for w in d), toxicity.ORDER) for documents in own]
+
+    def p(label, gram):
+        known = after[label].get(gram[:-1])
+        lower = backoff(gram[-3:])
+        return (max(known[gram] - 0.9, 0) + 0.9 * len(known) * lower) / sum(known.values()) if known else lower
+
+    some = sorted(set().union(*own[0], *own[1]))
+    plain = [sum(math.log(p(1, g) / p(0, g)) for g in ends(w, toxicity.ORDER)) for w in some]
+    assert np.allclose(model.ratios([w.encode() for w in some]), plain)
 
 
 def test_without_both_labels_nothing_is_toxic(spark):
