@@ -7,6 +7,7 @@ folder. All but the last return documents with their columns unchanged.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,20 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(materialize(rejected.select("doc_id")).frame, "doc_id", "left_anti")
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without letters, which have no language. Those in several languages stay."""
+def identify_language(spark: SparkSession, docs: DataFrame, tables: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Fill in missing languages and drop documents without one: those that have no letters.
+
+    With ``languages``, only documents in these stay. Where nothing can be learned,
+    as no document is labelled, languages stay as they are and only texts without
+    letters go. A doc_id that repeats has the language of its clearest text.
+    """
     model = learn(docs)
-    if not model.langs:  # no text can be told from another then, but for those without letters
+    if not model.langs:
         return _without(docs, docs.where(~F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"\p{L}"))))
-    return _without(docs, label_languages(docs, model, with_spans=False).where(F.col("lang_pred") == UNDETERMINED))
+    found = label_languages(docs, model, with_spans=False).groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("__lang"))
+    labelled = docs.join(materialize(found).frame, "doc_id", "left").withColumn("lang", F.coalesce("lang", "__lang"))
+    wanted = F.col("__lang").isin(*languages) if languages else F.col("__lang") != UNDETERMINED
+    return labelled.where(wanted).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -45,11 +54,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace credentials that look live; ``n_chars`` follows the text."""
-    live = materialize(find_secrets(docs).where("n_live > 0").select("doc_id", "live")).frame
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("live")))
+    live = materialize(find_secrets(docs).where("n_live > 0").select("doc_id", F.col("live").alias("__live"))).frame
+    text = F.when(F.col("__live").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("__live")))
     changed = docs.join(live, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+        changed = changed.withColumn("n_chars", F.when(F.col("__live").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)
 
 
