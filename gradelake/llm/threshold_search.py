@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gradelake.llm.vectors import usable, whole
 from gradelake.workspace import ship_package, table_path
 
 K = 20
@@ -67,11 +68,6 @@ def top_scores(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.nda
     return tuple(np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
 
 
-def _usable(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return vector.isNotNull() & F.coalesce(finite, F.lit(False))
-
-
 def nearest(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE) -> DataFrame:
     """The ``k`` best other vectors of each query, by inner product of whole numbers.
 
@@ -82,8 +78,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    usable = vectors.where(_usable(F.col("embedding"))).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("codes"), F.size("embedding").alias("dims"), is_query.alias("is_query")
+    usable = vectors.where(usable(F.col("embedding"))).select(
+        "vec_id", whole(F.col("embedding"), scale).alias("codes"), F.size("embedding").alias("dims"), is_query.alias("is_query")
     )
     sizes = usable.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     blocks, query_blocks = (int(size // most) + 1 for size, most in zip(sizes, (VECTOR_BLOCK, QUERY_BLOCK), strict=True))
