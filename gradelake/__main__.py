@@ -21,11 +21,15 @@ from gradelake.plans import (
     approx,
     clean,
     deliveries,
+    drift,
     gated,
     gold,
     kpis,
     landing,
+    linking,
     matching,
+    periods,
+    prediction,
     quality,
     ranking,
     report,
@@ -53,6 +57,8 @@ JOBS = {
         deliveries.late_rows_by_school,
         landing.file_catalog, landing.pick_source_members, landing.label_source_files,
         landing.build_staging, landing.build_gold, gated.gated_run,
+        gold.merge_redeliveries, gold.consolidate_gold, periods.period_report, prediction.predict_final_grades,
+        quality.quality_status_at_load, deliveries.delivery_gaps, drift.drifted_files, linking.link_students,
         streaming.stream_gold_ingest, streaming.stream_quality_counts, streaming.stream_intake_by_day,
     )
 }

@@ -20,6 +20,8 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # character test plus ``try_cast`` replaces the regular expression.
 DECIMAL_CHARACTERS = "0123456789+-.eE"
 INTEGER_CHARACTERS = "0123456789+-"
+# The largest double that fits in a long.
+LARGEST_LONG = float((1 << 63) - 1024)
 # White space removed around values: all of Unicode's, no-break spaces included.
 WHITESPACE = (
     " \t\n\u000b\f\r\u001c\u001d\u001e\u001f\u0085\u00a0\u1680"
@@ -64,9 +66,13 @@ def parse_integer(c: Column | str, data_type: DataType | None = None) -> Column:
 
 
 def whole_number(c: Column | str, name: str) -> Column:
-    """A parsed double narrowed to long; a fractional value raises an error."""
+    """A parsed double narrowed to long; a fractional value raises an error.
+
+    Whole numbers beyond 64 bits become the nearest long, so that range checks still see them.
+    """
     col = _col(c)
-    return F.when(F.coalesce(col == F.floor(col), F.lit(True)), col.cast("long")).otherwise(
+    fitting = F.greatest(F.lit(-LARGEST_LONG), F.least(F.lit(LARGEST_LONG), col))
+    return F.when(F.coalesce(col == F.rint(col), F.lit(True)), F.when(col.isNotNull(), fitting).cast("long")).otherwise(
         F.raise_error(F.lit(f"{name} holds a number that is not whole")).cast("long")
     )
 

@@ -7,11 +7,13 @@ file and per attribute, each in one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
-from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number
+from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number, strip_outer_whitespace
+from gradelake.functions.times import with_utc_date
+from gradelake.operators.joins import materialize
 from gradelake.plans.records import staged_records
 
 SECONDS_PER_HOUR = 3600.0
@@ -166,3 +168,30 @@ ATTRIBUTE_NULL_RATES_SQL = "\nUNION ALL\n".join(
     f"FROM grade_records"
     for c in list(P.ATTRIBUTES) + [P.SUBJECT]
 )
+
+
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a school exported nothing, within the days that the whole table covers.
+
+    One row per school and gap: first_day, last_day and days. The school's name is
+    taken without outer white space; rows without one only widen the time covered.
+    Rows shrink to one per school and day before they are compared.
+    """
+    records = with_utc_date(staged_records(spark, tables_dir), "extracted_at", "day")
+    days = materialize(records.select(strip_outer_whitespace("school").alias("school"), "day").distinct()).frame
+    covered = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    named = days.where("school <> ''")
+    # The day after the last one closes a gap at the end.
+    closed = named.union(named.select("school", F.date_add(F.lit(covered["last"]), 1)).distinct())
+    before = F.lag("day", 1).over(Window.partitionBy("school").orderBy("day"))
+    gap = closed.withColumn("first_day", F.coalesce(F.date_add(before, 1), F.lit(covered["first"]))).where("day > first_day")
+    return gap.select("school", "first_day", F.date_sub("day", 1).alias("last_day"), F.datediff("day", "first_day").cast("long").alias("days"))
+
+
+# SQL statement (DuckDB dialect) of the delivery gaps: the days that a school has no rows on, grouped by runs.
+DELIVERY_GAPS_SQL = f"""WITH seen AS (SELECT DISTINCT regexp_replace(school, '{OUTER_WHITESPACE_SQL}', '', 'g') AS school, CAST(extracted_at AS DATE) AS day
+  FROM grade_records),
+covered AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM seen),
+missing AS (SELECT school, day FROM (SELECT DISTINCT school FROM seen WHERE school <> '') CROSS JOIN covered EXCEPT SELECT school, day FROM seen),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY school ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT school, min(day) AS first_day, max(day) AS last_day, count(*) AS days FROM runs GROUP BY school, run"""

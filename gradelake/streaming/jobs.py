@@ -19,11 +19,11 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
 
 from gradelake import presets as P
+from gradelake.functions.times import utc_date
 from gradelake.operators.quality import FAILED
 from gradelake.plans.quality import quality_matrix
 from gradelake.plans.records import STAGED_TABLE, TYPED_RECORDS_SQL, typed
@@ -54,13 +54,6 @@ def staged_stream(
     return reader.parquet(source_dir)
 
 
-def utc_date(c: Column, data_type: DataType) -> Column:
-    """Calendar date in UTC of a timestamp, whatever the session time zone."""
-    if isinstance(data_type, TimestampType):
-        return F.to_date(F.convert_timezone(F.lit("UTC"), c))
-    return F.to_date(c)
-
-
 def _run(writer):
     """Process every file present at start, in batches, then stop."""
     query = writer.trigger(availableNow=True).start()
