@@ -244,27 +244,28 @@ def _ratios(batches: Iterable[pa.RecordBatch], model: ToxicityModel):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=["doc_id", "ratio"])
 
 
-def learn(labelled: DataFrame, corpus: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1) and the words of all of ``corpus`` (text).
+def learn(labels: DataFrame, docs: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from ``labels`` (doc_id, toxic 0 or 1) and the texts of all of ``docs`` (doc_id, text).
 
-    Takes at most ``sample`` documents of each label, chosen by a hash of their
-    doc_id and used whole; rows without a label or text are left out. One in
-    ``CALIBRATION`` of them first sets where the score passes one half, by a model
+    Takes at most about ``sample`` documents of each label, chosen by a hash of their
+    doc_id and used whole; other labels are left out, and null texts are empty. One
+    in ``CALIBRATION`` of them first sets where the score passes one half, by a model
     that hasn't seen them. Counts stay in Spark tables; the model holds two numbers
     for each gram of the sample, so its size doesn't depend on the corpus.
     """
-    usable = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("toxic") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
-    chosen = materialize(usable.where(place < share)).frame
+    # The sample is chosen before the join, so it is small however many labels there are.
+    chosen = materialize(docs.select("doc_id", "text").join(materialize(usable.where(place < share)).frame, "doc_id")).frame
     aside = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION)) == 0
     kind = "toxic int, gram long, before long, ending long, n long"
-    counts = [in_tasks(chosen.where(rows_).select("toxic", "text"), _class_counts, kind).withColumn("aside", F.lit(i == 1)) for i, rows_ in enumerate((~aside, aside))]
-    counted = materialize(counts[0].union(counts[1]).groupBy("toxic", "gram", "before", "ending", "aside").agg(F.sum("n").alias("n"))).frame
-    words = in_tasks(corpus.select("text"), _distinct_words, "word binary").distinct()
+    counted = [in_tasks(chosen.where(part).select("toxic", "text"), _class_counts, kind).withColumn("aside", F.lit(i == 1)) for i, part in enumerate((~aside, aside))]
+    counted = materialize(reduce(DataFrame.union, counted).groupBy("toxic", "gram", "before", "ending", "aside").agg(F.sum("n").alias("n"))).frame
+    words = in_tasks(docs.select("text"), _distinct_words, "word binary").distinct()
     backoff = materialize(backoff_distribution(words)).frame
     trial = ToxicityModel(*map(_sorted, class_ratios(counted.where("not aside"), backoff)))
     tried = in_tasks(chosen.where(aside).select("doc_id", "text"), partial(_ratios, model=trial), "doc_id long, ratio double")
@@ -293,6 +294,5 @@ def held_out(column: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of the documents table, learned from the labels of four fifths of it."""
     docs, labels = (spark.read.parquet(table_path(tables, t)) for t in ("documents", "labels"))
-    known = materialize(labels.where(~held_out()).select("doc_id", "toxic")).frame
-    found = score_toxicity(docs, learn(docs.select("doc_id", "text").join(known, "doc_id"), docs))
+    found = score_toxicity(docs, learn(labels.where(~held_out()), docs))
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -13,6 +15,8 @@ from gradelake.workspace import ship_package
 
 #: Words remembered by one task before its memory is emptied again.
 REMEMBERED = 300_000
+#: Bytes of rows that a function over Arrow batches gets at once; a longer row comes alone.
+PART_BYTES = 4 << 20
 
 
 class Remembered(dict):
@@ -61,7 +65,28 @@ def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, li
         yield batch, [c.to_pylist() for c in batch.columns]
 
 
+def _release_memory() -> None:
+    """Give unused memory back to the system, as later stages of a session use the same Python processes."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
+    if trim:
+        trim(0)
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch], function: Callable):
+    """``function`` over the rows in parts of a few megabytes, so that what it makes of them stays small too."""
+    _release_memory()
+    yield from function(part for batch in batches for part in _parts(batch))
+    _release_memory()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    size = max(1, PART_BYTES * batch.num_rows // max(batch.nbytes, 1))
+    for start in range(0, batch.num_rows, size):
+        yield batch.slice(start, size)
+
+
 def in_tasks(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df`` through a function over Arrow batches, which finds this package in every task."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(partial(_in_parts, function=function), schema)
