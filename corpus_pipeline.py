@@ -37,9 +37,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables: str, languag
     if not model.langs:
         return _without(docs, docs.where(~F.regexp_like(F.coalesce("text", F.lit("")), F.lit(r"\p{L}"))))
     found = label_languages(docs, model, with_spans=False).groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("__lang"))
-    labelled = docs.join(materialize(found).frame, "doc_id", "left").withColumn("lang", F.coalesce("lang", "__lang"))
-    wanted = F.col("__lang").isin(*languages) if languages else F.col("__lang") != UNDETERMINED
-    return labelled.where(wanted).select(*docs.columns)
+    found = materialize(found).frame
+    kept = _without(docs, found.where(~F.col("__lang").isin(*languages) if languages else F.col("__lang") == UNDETERMINED))
+    # Only documents without a language need their own, so that usually few rows meet the texts.
+    missing = materialize(found.join(docs.where("lang is null").select("doc_id").distinct(), "doc_id", "left_semi"))
+    if not missing.rows:
+        return kept
+    return kept.join(missing.frame, "doc_id", "left").withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
