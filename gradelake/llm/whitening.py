@@ -111,8 +111,12 @@ def _each_row(batches, function: Callable[[np.ndarray], np.ndarray]):
 
 
 def _summed(vectors: DataFrame, function: Callable, kind: str = "double") -> np.ndarray:
-    """Values that tasks give by place, summed over all tasks."""
-    found = in_tasks(vectors, function, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).collect()
+    """Values that tasks give by place, summed over all tasks.
+
+    Each task gives a few numbers for each dimension, so one task can add them up;
+    more would only make the many passes slower.
+    """
+    found = in_tasks(vectors, function, f"place int, value {kind}").repartition(1).groupBy("place").agg(F.sum("value").alias("value")).collect()
     return np.array([r.value for r in sorted(found)])
 
 
