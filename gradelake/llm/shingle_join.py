@@ -196,10 +196,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, bl
     each = materialize(summaries.frame.drop("keys")).frame
     # Equal sets are one node from here on: the smallest doc_id that has the set.
     first = materialize(each.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))).frame
-    keyed = summaries.frame.select("doc_id", F.explode("keys").alias("key")).withColumn("host", F.min("doc_id").over(Window.partitionBy("key")))
-    met = materialize(keyed.where("host <> doc_id").select("host", "doc_id").distinct())
+    nodes = summaries.frame.select("doc_id", "keys").join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    keyed = nodes.select("doc_id", F.explode("keys").alias("key")).withColumn("host", F.min("doc_id").over(Window.partitionBy("key")))
+    guests = materialize(keyed.where("host <> doc_id").select("host", "doc_id").distinct()).frame
     summaries.discard()
-    guests = met.frame.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     met = materialize(guests.union(guests.select("host", F.col("host").alias("doc_id")).distinct()))
     blocks = F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks")
     large = materialize(met.frame.groupBy("host").agg(blocks).where("blocks > 1")).frame
