@@ -22,6 +22,7 @@ from gradelake.plans import (
     clean,
     deliveries,
     drift,
+    failures,
     gated,
     gold,
     kpis,
@@ -36,6 +37,7 @@ from gradelake.plans import (
     validation,
 )
 from gradelake.streaming import jobs as streaming
+from gradelake.streaming import upsert
 
 JOBS = {
     f.__name__: f
@@ -59,7 +61,7 @@ JOBS = {
         landing.build_staging, landing.build_gold, gated.gated_run,
         gold.merge_redeliveries, gold.consolidate_gold, periods.period_report, prediction.predict_final_grades,
         quality.quality_status_at_load, deliveries.delivery_gaps, drift.drifted_files, linking.link_students,
-        streaming.stream_gold_ingest, streaming.stream_quality_counts, streaming.stream_intake_by_day,
+        streaming.stream_gold_ingest, upsert.stream_gold_upsert, failures.failure_patterns, streaming.stream_quality_counts, streaming.stream_intake_by_day,
     )
 }
 
