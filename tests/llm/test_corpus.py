@@ -134,7 +134,7 @@ def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up people and numbers.
     texts = ["ann.lee@mail.example and ANN.LEE@mail.example", "call 377-555-0271, ip 10.2.3.4", "Mrs. Clara Jones; Mr. Hugo Jones", "4003036626649762 4003 0366 2664 9762", None, "", "nothing"]
     texts += [f"ip 1.1.1.{i}" for i in range(200)]
-    found = {r.doc_id: r for r in surrogates.replace_entities(docs(spark, texts)).collect()}
+    found = {r.doc_id: r for r in surrogates.replace_entities(docs(spark, texts), "a key for tests").collect()}
     first, second = found[0].text.split(" and ")
     assert first == second.lower() and second[:3].isupper() and first != "ann.lee@mail.example" and len(first) == len("ann.lee@mail.example")
     assert found[3].text[:16] == found[3].text[17:].replace(" ", "") and "4003036626649762" not in found[3].text
@@ -143,13 +143,29 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len({found[i].text for i in range(7, 207)}) == 200
 
 
+def test_one_person_keeps_one_surname(spark):
+    # Made-up people and numbers.
+    texts = ["Mr. Hugo Jones came. Mr. Jones left.", "Dr. Anna Schmidt, later Anna Schmidt", "+44 20 7946 0958 or +442079460958. 3 calls", "+49 30 1234567", "In 2024 Anna won +12 points"]
+    found = [r.text for r in surrogates.replace_entities(docs(spark, texts), "a key for tests").orderBy("doc_id").collect()]
+    words = re.findall(r"\w+", found[0])
+    assert words[2] == words[5] != "Jones" and words[1].lower() in surrogates.GIVEN["man", "latin"]
+    first, second = found[1].removeprefix("Dr. ").split(", later ")
+    assert first == second and not {"Anna", "Schmidt"} & set(first.split())
+    first, second = found[2].removesuffix(". 3 calls").split(" or ")
+    assert first.replace(" ", "") == second != "+442079460958"
+    assert found[3] != texts[3] and re.fullmatch(r"\+\d\d \d\d \d{7}", found[3])
+    assert found[4] == texts[4]
+    other = [r.text for r in surrogates.replace_entities(docs(spark, texts), "another key").orderBy("doc_id").collect()]
+    assert other[3] != found[3]
+
+
 def test_surrogates_never_run_out(spark):
     # Made-up people and addresses: every name that could stand in for another one is taken itself.
     short = [a + b for a in "bcdfghjklmnpqrstvwxyz" for b in "aeiou"]
     names = [n.title() for n in [*surrogates.GIVEN["man", "latin"], *surrogates.GIVEN["man", "cyrillic"], *short]]
     mails = [f"{b}@{a}.example" for a, b in short]
     texts = [f"Mr. {n} said" for n in names] + [f"to {m} now" for m in mails]
-    found = {r.doc_id: r.text.split()[1] for r in surrogates.replace_entities(docs(spark, texts)).collect()}
+    found = {r.doc_id: r.text.split()[1] for r in surrogates.replace_entities(docs(spark, texts), "a key for tests").collect()}
     assert len(set(found.values())) == len(texts) and not set(found.values()) & {*names, *mails}
 
 
