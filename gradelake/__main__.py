@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from gradelake.plans import (
     approx,
     clean,
+    comparison,
     deliveries,
     drift,
     failures,
@@ -27,12 +28,14 @@ from gradelake.plans import (
     gold,
     kpis,
     landing,
+    landing_checks,
     linking,
     matching,
     periods,
     prediction,
     quality,
     ranking,
+    release,
     report,
     validation,
 )
@@ -59,7 +62,8 @@ JOBS = {
         deliveries.late_rows_by_school,
         landing.file_catalog, landing.pick_source_members, landing.label_source_files,
         landing.build_staging, landing.build_gold, gated.gated_run,
-        gold.merge_redeliveries, gold.consolidate_gold, periods.period_report, prediction.predict_final_grades,
+        gold.merge_redeliveries, gold.consolidate_gold, gold.query_gold, landing_checks.check_landed_files,
+        release.anonymous_release, comparison.adjusted_school_means, periods.period_report, prediction.predict_final_grades,
         quality.quality_status_at_load, deliveries.delivery_gaps, drift.drifted_files, linking.link_students,
         streaming.stream_gold_ingest, upsert.stream_gold_upsert, failures.failure_patterns, streaming.stream_quality_counts, streaming.stream_intake_by_day,
     )

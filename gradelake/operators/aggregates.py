@@ -42,17 +42,6 @@ def group_stats(
     )
 
 
-def group_mean(
-    df: DataFrame, keys: Sequence[str], value: str, places: int = 2,
-    names: tuple[str, str] = ("avg_g3", "n"),
-) -> DataFrame:
-    """Rounded mean of ``value`` and row count per group."""
-    return df.groupBy(*keys).agg(
-        round_half_up(F.avg(value), places).alias(names[0]),
-        F.count(F.lit(1)).alias(names[1]),
-    )
-
-
 def correlations(
     df: DataFrame, pairs_: Sequence[tuple[str, str]], keys: Sequence[str] = (),
     names: Sequence[str] | None = None, with_pairs: bool = False,
@@ -91,24 +80,6 @@ def percentiles(
     return out.select(*cols)
 
 
-def pivot_metric(
-    df: DataFrame, index: str, column: str, value: str, levels: Sequence[str]
-) -> DataFrame:
-    """Reshape long ``(index, column, value)`` rows into one column per level.
-
-    A cell given twice is an error; a missing cell is null.
-    """
-    guarded = df.groupBy(index, column).agg(
-        F.count(F.lit(1)).alias("__cells"), F.first(value, ignorenulls=True).alias("__v")
-    )
-    checked = guarded.withColumn(
-        "__v",
-        F.when(F.col("__cells") > 1, F.raise_error(F.lit("duplicate pivot cell")))
-        .otherwise(F.col("__v")),
-    )
-    return checked.groupBy(index).pivot(column, list(levels)).agg(F.first("__v"))
-
-
 def conditional_means(
     df: DataFrame, index: str, column: str, value: str, levels: Sequence[str], places: int = 2
 ) -> DataFrame:

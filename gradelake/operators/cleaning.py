@@ -13,19 +13,6 @@ COPIES = "_copies"
 REMOVED_BY = "_removed_by"
 
 
-def drop_exact_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep one row of each set of rows equal in ``columns`` (nulls equal)."""
-    return df.select(*columns).dropDuplicates(list(columns))
-
-
-def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per distinct row of ``columns`` with its number of copies.
-
-    The same shuffle as deduplication, keeping the counts an audit needs.
-    """
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
-
-
 def all_in_range_or_null(columns: Sequence[str], low: float, high: float) -> Column:
     """True when every non-null value lies in [low, high]; nulls pass."""
     cond = F.lit(True)
@@ -44,21 +31,6 @@ def non_negative_or_null(column: str) -> Column:
     return F.coalesce(F.col(column) >= 0, F.lit(True))
 
 
-def filter_all_in_range(df: DataFrame, columns: Sequence[str], low: float, high: float) -> DataFrame:
-    """Keep rows whose non-null values all lie in [low, high]."""
-    return df.where(all_in_range_or_null(columns, low, high))
-
-
-def filter_in_range(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
-    """Keep rows whose value lies in [low, high]; nulls are dropped."""
-    return df.where(in_range(column, low, high))
-
-
-def filter_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows with a negative value; nulls are kept."""
-    return df.where(non_negative_or_null(column))
-
-
 def row_mean(columns: Sequence[str], places: int = 2) -> Column:
     """Mean of the non-null values in a row, ties rounded to even; null if none."""
     total = sum((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns), F.lit(0.0))

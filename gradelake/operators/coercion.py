@@ -1,4 +1,4 @@
-"""Typing of staged records: text measures to numbers, trimming, tagging."""
+"""Typing of staged records: text measures to numbers, trimming, union."""
 
 from __future__ import annotations
 
@@ -7,12 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake.functions.numbers import (
-    parse_integer,
-    parse_number,
-    strip_outer_whitespace,
-    whole_number,
-)
+from gradelake.functions.numbers import parse_number, strip_outer_whitespace
 
 
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -25,27 +20,6 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(todo) if todo else df
 
 
-def coerce_integer(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse the named columns to longs; a fractional value is an error.
-
-    Every named column must be present.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in columns if c not in types]
-    if missing:
-        raise ValueError(f"columns to type are absent: {missing}")
-    return df.withColumns(
-        {c: whole_number(parse_number(F.col(c), types[c]), c) for c in columns}
-    )
-
-
-def coerce_integer_text(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Parse integer text to longs; other text becomes null."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    todo = {c: parse_integer(F.col(c), types[c]) for c in columns if c in types}
-    return df.withColumns(todo) if todo else df
-
-
 def trim_strings(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Strip outer white space (not only spaces) from the named text columns.
 
@@ -56,11 +30,6 @@ def trim_strings(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(todo) if todo else df
 
 
-def tag_source(df: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a constant column naming where the rows came from."""
-    return df.withColumn(name, F.lit(value))
-
-
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL by column name; missing columns are null, repeats stay."""
     frames = list(frames)

@@ -8,40 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def key_counts(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    """Rows per distinct key (null is a value); partial counts merge before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def match_count(left_counts: DataFrame, right_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number of matching pairs and rows on each side, from per-key counts.
-
-    Both inputs hold one row per key, so the full outer join is one-to-one
-    and a hot key costs one row, however many records share it; one
-    aggregate then sums pairs and rows.
-    """
-    l = left_counts.select(*keys, F.col("rows").alias("__l"))
-    r = right_counts.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col("rows").alias("__r"))
-    cond = None
-    for k in keys:
-        term = l[k].eqNullSafe(r[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    both = l.join(r, cond, "full_outer")
-    return both.agg(
-        F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).cast("long").alias("matched_pairs"),
-        F.coalesce(F.sum("__l"), F.lit(0)).cast("long").alias("math_rows"),
-        F.coalesce(F.sum("__r"), F.lit(0)).cast("long").alias("portuguese_rows"),
-    )
-
-
 def matched_side(
     df: DataFrame, other_counts: DataFrame, keys: Sequence[str], suffix: str
 ) -> DataFrame:
@@ -61,16 +27,3 @@ def matched_side(
     return df.join(partners, cond, "inner").select(
         *keys, F.col("partners").cast("long"), *[F.col(c).alias(f"{c}{suffix}") for c in rest]
     )
-
-
-def matched_rows(
-    left: DataFrame, right: DataFrame, left_counts: DataFrame, right_counts: DataFrame,
-    keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y"),
-) -> DataFrame:
-    """The records of each side that have a partner on the other side, with
-    ``side`` 'x' or 'y'. Every pair is the product of the two sides' records
-    under one key; storing the sides instead of the pairs keeps the output
-    linear in the input when many records share a key."""
-    x = matched_side(left, right_counts, keys, suffixes[0]).withColumn("side", F.lit("x"))
-    y = matched_side(right, left_counts, keys, suffixes[1]).withColumn("side", F.lit("y"))
-    return x.unionByName(y, allowMissingColumns=True)

@@ -134,7 +134,7 @@ def clean_and_enrich(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{root}/records")
 
 
-def _clean(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
+def clean_rows(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """The clean rows: read from a clean table written by ``clean_and_enrich``
     when ``clean_dir`` names one, otherwise computed from the staged records."""
     if clean_dir:
@@ -144,7 +144,7 @@ def _clean(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -
 
 def pass_rate_by_subject(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Per subject: mean grades, mean pass flag and pass rate in percent."""
-    clean = _clean(spark, tables_dir, clean_dir)
+    clean = clean_rows(spark, tables_dir, clean_dir)
     means = ["G1", "G2", "G3", "G_avg", "passed"]
     return clean.groupBy(P.SUBJECT).agg(
         *[round_half_even(F.avg(c), 2).alias(c) for c in means],
@@ -154,7 +154,7 @@ def pass_rate_by_subject(spark: SparkSession, tables_dir: str, clean_dir: str |
 
 def pass_rate_by_school_subject(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Pass rate and mean final grade per school and subject."""
-    clean = _clean(spark, tables_dir, clean_dir)
+    clean = clean_rows(spark, tables_dir, clean_dir)
     return clean.groupBy("school", P.SUBJECT).agg(
         F.count(F.lit(1)).alias("students"),
         round_half_even(F.avg(P.FINAL_GRADE), 2).alias("mean_g3"),
@@ -169,7 +169,7 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str, clean_dir: str | N
     The three features are unpivoted into ``(feature, level)`` rows and
     aggregated together in one pass.
     """
-    clean = _clean(spark, tables_dir, clean_dir)
+    clean = clean_rows(spark, tables_dir, clean_dir)
     features = ["age_bin", "study_load", "alc_heavy"]
     long = clean.select(
         P.SUBJECT, P.FINAL_GRADE, "passed", *[F.col(f).cast("string").alias(f) for f in features]
@@ -188,7 +188,7 @@ def grade_factors(spark: SparkSession, tables_dir: str, clean_dir: str | None =
     per level before the shuffle; all later steps see one row per level.
     ``explained`` is null where all final grades are the same.
     """
-    clean = _clean(spark, tables_dir, clean_dir).where(F.col(P.FINAL_GRADE).isNotNull())
+    clean = clean_rows(spark, tables_dir, clean_dir).where(F.col(P.FINAL_GRADE).isNotNull())
     grade = F.col(P.FINAL_GRADE).cast("double").alias("grade")
     long = clean.select(P.SUBJECT, grade, *[F.col(c).cast("string").alias(c) for c in FACTORS]).unpivot(
         [P.SUBJECT, "grade"], list(FACTORS), "attribute", "level"

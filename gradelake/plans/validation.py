@@ -16,6 +16,7 @@ from gradelake.operators.assertions import (
     assert_sections,
     check_table,
 )
+from gradelake.operators.stacking import extract_section
 from gradelake.sinks import latest_run
 from gradelake.sources.tables import read_table
 
@@ -70,7 +71,7 @@ def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     the highest mean.
     """
     group = ["school", P.SUBJECT]
-    means = read_table(spark, tables_dir, SAVED_REPORTS).where(F.col("section") == MEANS)
+    means = extract_section(read_table(spark, tables_dir, SAVED_REPORTS), MEANS, ["run_ts", *group, "avg_g3", "n"])
     runs = means.groupBy("run_ts", *group).agg(F.max(F.struct("n", "avg_g3")).alias("row")).select("run_ts", *group, "row.avg_g3", "row.n")
     earlier = Window.partitionBy(*group).orderBy("run_ts")
     return runs.select(

@@ -68,6 +68,7 @@ def scan_csv(
     sep: str = ",",
     null_tokens: Sequence[str] = ("",),
     infer_types: bool = False,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read headed delimited text.
 
@@ -75,6 +76,7 @@ def scan_csv(
     with those types and the header is checked against the names; otherwise
     every column is text unless ``infer_types`` asks Spark to sample types.
     Values equal to any of ``null_tokens`` become null; text is not trimmed.
+    Lines end as in any system, or only with ``line_sep``, which keeps others in the text.
     """
     reader = (
         spark.read.option("header", "true")
@@ -84,6 +86,8 @@ def scan_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", null_tokens[0] if null_tokens else "")
     )
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if schema:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer_types:

@@ -14,7 +14,7 @@ from gradelake.functions import (
     round_half_up,
     strip_outer_whitespace,
 )
-from gradelake.operators.coercion import coerce_integer
+from gradelake.functions.numbers import whole_number
 
 
 def one_column(spark, values, type_="string"):
@@ -45,12 +45,11 @@ def test_parse_integer(spark):
     assert got == [3, 4, None, None, None]
 
 
-def test_coerce_integer_raises_on_fraction(spark):
-    df = one_column(spark, ["15", "15.0", "x", "NaN"]).withColumnRenamed("v", "age")
-    assert [r[0] for r in coerce_integer(df, ["age"]).collect()] == [15, 15, None, None]
-    bad = one_column(spark, ["15.5"]).withColumnRenamed("v", "age")
+def test_whole_number_raises_on_fraction(spark):
+    whole = whole_number(parse_number(F.col("v")), "age")
+    assert [r[0] for r in one_column(spark, ["15", "15.0", "x", "NaN"]).select(whole).collect()] == [15, 15, None, None]
     with pytest.raises(Exception):
-        coerce_integer(bad, ["age"]).collect()
+        one_column(spark, ["15.5"]).select(whole).collect()
 
 
 def test_strip_outer_whitespace_keeps_case_and_inner_space(spark):

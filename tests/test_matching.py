@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from gradelake import presets as P
 from gradelake.plans import matching
 from gradelake.plans.records import gold_records
@@ -25,9 +27,14 @@ def test_pair_count_matches_brute_force(spark, small, scratch):
 
 
 def test_null_keys_match_and_repeats_multiply(spark, scratch):
-    from gradelake.operators.matching import key_counts, match_count
-
-    left = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "k string, j string")
-    right = spark.createDataFrame([("a", None), ("a", None), ("c", "x")], "k string, j string")
-    out = match_count(key_counts(left, ["k", "j"]), key_counts(right, ["k", "j"]), ["k", "j"]).first()
+    out = matching.match_sources(spark, with_shared_keys(spark, scratch), out_dir=f"{scratch}/out").first()
     assert (out["matched_pairs"], out["math_rows"], out["portuguese_rows"]) == (4, 3, 3)
+
+
+def with_shared_keys(spark, folder):
+    """Three records a subject; two of each have the same keys, one of them null."""
+    rows = [(s, k, j) for s in P.SUBJECTS for k, j in (("a", None), ("a", None), (s, "x"))]
+    given = spark.createDataFrame(rows, f"subject string, {P.MATCH_KEYS[0]} string, {P.MATCH_KEYS[1]} string")
+    rest = {c: F.lit(None).cast("string") for c in P.ATTRIBUTES if c not in given.columns}
+    given.withColumns(rest).write.parquet(f"{folder}/grade_records.parquet")
+    return folder

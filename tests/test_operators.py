@@ -1,20 +1,16 @@
-"""Small operators: pivot, ordering, distinct values, unions, tagging."""
+"""Small operators: matrix of means, ordering, distinct values, unions."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from gradelake.operators.aggregates import distinct_values, pivot_metric
-from gradelake.operators.coercion import coerce_numeric, tag_source, union_sources
+from gradelake.operators.aggregates import conditional_means, distinct_values
+from gradelake.operators.coercion import coerce_numeric, union_sources
 from gradelake.operators.ranking import ascending, descending, head_rows, sort_rows, top_k_per_group
 
 
-def test_pivot_fills_missing_cells_and_rejects_duplicates(spark):
-    long = spark.createDataFrame([("GP", "Math", 1.0), ("GP", "Portuguese", 2.0), ("MS", "Math", 3.0)], "s string, subj string, v double")
-    wide = {r["s"]: (r["Math"], r["Portuguese"]) for r in pivot_metric(long, "s", "subj", "v", ["Math", "Portuguese"]).collect()}
-    assert wide == {"GP": (1.0, 2.0), "MS": (3.0, None)}
-    twice = long.unionByName(spark.createDataFrame([("GP", "Math", 9.0)], long.schema))
-    with pytest.raises(Exception):
-        pivot_metric(twice, "s", "subj", "v", ["Math", "Portuguese"]).collect()
+def test_matrix_of_means_has_a_column_for_every_level(spark):
+    long = spark.createDataFrame([("GP", "Math", 1.0), ("GP", "Math", 2.0), ("GP", "Portuguese", 2.0), ("MS", "Math", 3.0)], "s string, subj string, v double")
+    wide = {r["s"]: (r["Math"], r["Portuguese"]) for r in conditional_means(long, "s", "subj", "v", ["Math", "Portuguese"]).collect()}
+    assert wide == {"GP": (1.5, 2.0), "MS": (3.0, None)}
 
 
 def test_sort_and_head_put_nulls_last(spark):
@@ -36,7 +32,7 @@ def test_top_k_ties_small_groups_and_nulls(spark):
 def test_union_by_name_fills_missing_columns(spark):
     a = spark.createDataFrame([("x", "15")], "school string, age string")
     b = spark.createDataFrame([("1e1", "y", "Math")], "age string, school string, subject string")
-    out = coerce_numeric(union_sources([tag_source(a, "source", "a"), b]), ["age", "G3"])
+    out = coerce_numeric(union_sources([a.withColumn("source", F.lit("a")), b]), ["age", "G3"])
     got = sorted((r["school"], r["age"], r["source"], r["subject"]) for r in out.collect())
     assert got == [("x", 15.0, "a", None), ("y", 10.0, None, "Math")]
 

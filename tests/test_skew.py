@@ -54,7 +54,7 @@ def test_hot_key_is_split_and_result_exact(spark):
 
 
 def test_matched_records_split_a_hot_key(spark):
-    from gradelake.operators.matching import key_counts, matched_side
+    from gradelake.operators.matching import matched_side
 
     left = skewed(spark).select("k", F.col("pos").alias("a"))
     right = skewed(spark, 9_000).select("k", F.col("pos").alias("b"))
@@ -72,7 +72,7 @@ def test_matched_records_split_a_hot_key(spark):
     ):
         got, plans = {}, []
         for side, (df, other) in {"x": (left, right), "y": (right, left)}.items():
-            out = matched_side(df, key_counts(other, ["k"]), ["k"], f"_{side}")
+            out = matched_side(df, other.groupBy("k").agg(F.count("*").alias("rows")), ["k"], f"_{side}")
             rows = out.collect()
             got[side] = (len(rows), sum(r["partners"] for r in rows))
             plans.append(out._jdf.queryExecution().executedPlan().toString())
