@@ -19,8 +19,8 @@ from gradelake.workspace import ship_package, table_path
 K = 20
 #: Components become whole numbers: floor(SCALE * x).
 SCALE = 64
-#: Vectors and queries that one task compares.
-VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
+#: Vectors and queries that one task compares. Every block of one kind is sent to each of the other, so large ones keep the shuffle small.
+VECTOR_BLOCK, QUERY_BLOCK = 32768, 16384
 #: Entries that a query reads from each list before the first look at the bound.
 FIRST_DEPTH = 16
 
@@ -40,7 +40,8 @@ def top_scores(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.nda
     order = np.argsort(vectors, axis=0, kind="stable")  # the sorted lists, smallest first
     vectors, queries = vectors.astype(exact), queries.astype(exact)
     lists = np.take_along_axis(vectors, order, axis=0)
-    thresholds = np.maximum(queries, 0) @ lists[::-1].T + np.minimum(queries, 0) @ lists.T  # after each depth
+    deepest = n // max(dims, 1) + 1  # from here on, lists name as many vectors as there are
+    low, high = lists[:deepest].T, lists[::-1][:deepest].T
     found, whole = [], []
 
     def keep_best(q: int, named: np.ndarray, scores: np.ndarray) -> None:
@@ -56,7 +57,8 @@ def top_scores(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.nda
         _, scores = read(weights, min(FIRST_DEPTH, n))
         if len(scores) >= k:
             reached = np.partition(scores, len(scores) - k)[len(scores) - k]
-            depth = int(np.argmax(thresholds[q] < reached)) + 1 if thresholds[q, -1] < reached else n
+            thresholds = np.maximum(weights, 0) @ high + np.minimum(weights, 0) @ low  # after each depth
+            depth = int(np.argmax(thresholds < reached)) + 1 if thresholds[-1] < reached else n
             if depth * np.count_nonzero(weights) < n:
                 keep_best(q, *read(weights, depth))
                 continue
@@ -78,15 +80,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    usable = vectors.where(usable(F.col("embedding"))).select(
+    kept = vectors.where(usable(F.col("embedding"))).select(
         "vec_id", whole(F.col("embedding"), scale).alias("codes"), F.size("embedding").alias("dims"), is_query.alias("is_query")
     )
-    sizes = usable.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
+    sizes = kept.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
     blocks, query_blocks = (int(size // most) + 1 for size, most in zip(sizes, (VECTOR_BLOCK, QUERY_BLOCK), strict=True))
     # Every block of vectors meets every block of queries once.
     own, every = (lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))), (lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
-    candidates = usable.select("vec_id", "codes", "dims", own(blocks).alias("block"), every(query_blocks).alias("query_block"))
-    queries = usable.where("is_query").select("vec_id", "codes", "dims", own(query_blocks).alias("query_block"), every(blocks).alias("block"))
+    candidates = kept.select("vec_id", "codes", "dims", own(blocks).alias("block"), every(query_blocks).alias("query_block"))
+    queries = kept.where("is_query").select("vec_id", "codes", "dims", own(query_blocks).alias("query_block"), every(blocks).alias("block"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
