@@ -184,6 +184,14 @@ def test_threshold_search_matches_all_scores(spark):
             assert found[q] == [(i, scores[i]) for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
 
 
+def test_nearest_embeddings_of_a_table(spark, scratch):
+    # Made-up vectors: each points away from zero by its number, so the largest numbers are the best matches.
+    rows = [(i, [float(i), 1.0]) for i in range(60)] + [(60, None), (80, [None, 1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = threshold_search.nearest_embeddings(spark, scratch).where("query_id = 40").orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i + 1, v, 4096 * (40 * v + 1)) for i, v in enumerate([v for v in range(59, 0, -1) if v != 40][:20])]
+
+
 def test_fullest_bins():
     plan = packing.plan({7: 1, 5: 2, 3: 2, 2: 3}, 10)
     used = defaultdict(int)
