@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from gradelake.operators import joins
 from gradelake.operators.quality import first_of_key
 
 
@@ -88,3 +89,19 @@ def test_matched_records_split_a_hot_key(spark):
     assert got["x"] == (sum(lc[k] for k in lc if k in rc), pairs)
     assert got["y"] == (sum(rc[k] for k in rc if k in lc), pairs)
     assert "skew=true" in plans[0]
+
+
+def test_only_small_sides_are_sent_to_every_task(spark, monkeypatch):
+    rows = spark.range(200).select(F.col("id").alias("k"), F.lit("a long text that repeats").alias("text"))
+    few, many = joins.materialize(rows.limit(5)), joins.materialize(rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    for side, expected in ((few, 5), (many, 200)):
+        joined = joins.join_small(spark.range(1000).select(F.col("id").alias("k")), side, ["k"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (side is few) and joined.count() == expected
+
+
+def test_first_positions_are_not_sent_to_every_task(spark):
+    marked = first_of_key(spark.range(100).select((F.col("id") % 7).alias("k"), "id"), ["k"], ["id"])
+    assert "BroadcastHashJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert marked.where("unique_key").count() == 7
