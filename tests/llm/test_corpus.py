@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,24 @@ def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicate_groups(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("percent", [40, 85])
+def test_marks_part_only_what_cannot_link(percent):
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 1 << 64, 4000, np.uint64)
+    sets = [np.unique(pool[start : start + size]) for start in range(0, 3000, 40) for size in (3, 150, 170, 400)]
+    table = pd.DataFrame({"doc_id": range(len(sets)), "side": 0, "n_shingles": list(map(len, sets)), "mark": list(map(shingle_join.parities, sets))})
+    for sides in (0, np.arange(len(sets)) % 2):
+        table["side"] = sides
+        part = {i: {i} for i in range(len(sets))}
+        for u, v in shingle_join.possible_links(table, percent).to_numpy():
+            part |= dict.fromkeys(whole := part[u] | part[v], whole)
+        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
+            if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) and (np.isscalar(sides) or sides[i] != sides[j]):
+                assert j in part[i]
+    others = table.iloc[[1, 41, 81, 121]]  # sets without a common element
+    assert shingle_join.possible_links(others.assign(side=0), 85).empty
+
+
 def test_search_finds_what_counting_finds():
     draw = np.random.default_rng(3)
     sets = [np.unique(draw.integers(0, 60, 50).astype(np.uint64)) for _ in range(40)]
