@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
+from pyspark.sql.types import DataType
 
 from gradelake import presets as P
 from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number, round_half_even, whole_number
@@ -41,6 +42,15 @@ FACTORS = tuple(c for c in P.ATTRIBUTES if c not in P.GRADES)
 AUDIT_STEPS = ("bad_grades", "bad_age", "null_age", "negative_absences")
 
 
+def _measure(name: str, data_type: DataType) -> Column:
+    """The column as a whole number, parsed once as the element of an array.
+
+    Repeated wherever its value is used, the parsing of all measures makes methods
+    that are too long for the JVM to compile.
+    """
+    return F.get(F.transform(F.array(parse_number(name, data_type)), lambda n: whole_number(n, name)), F.lit(0))
+
+
 def marked_records(staged: DataFrame) -> DataFrame:
     """Distinct data rows, typed and trimmed, with their copy count and the
     cleaning step that removes each (null for rows that survive).
@@ -51,7 +61,7 @@ def marked_records(staged: DataFrame) -> DataFrame:
     a later filter on it above the aggregation, where it reads plain columns.
     """
     types = {f.name: f.dataType for f in staged.schema.fields}
-    typed = {c: whole_number(parse_number(F.col(c), types[c]), c) for c in P.MEASURES}
+    typed = {c: _measure(c, types[c]) for c in P.MEASURES}
     distinct = staged.groupBy(*DATA_COLUMNS).agg(
         F.count(F.lit(1)).alias(COPIES),
         *[expr.alias(f"__t_{c}") for c, expr in typed.items()],
