@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradelake import presets as P
 from gradelake.operators.cleaning import any_threshold_flag, bucketize, row_mean, threshold_flag
-from gradelake.plans.clean import AUDIT_COLUMNS, audit_counts, clean_frame, marked_records
+from gradelake.plans.clean import AUDIT_COLUMNS, DATA_COLUMNS, audit_counts, clean_frame, marked_records
 
 
 def staged(spark, rows):
@@ -101,11 +101,11 @@ def test_outcomes_from_a_written_clean_table(spark, small, scratch):
 
 def test_generated_methods_are_short_enough_to_compile(spark):
     """The JVM never compiles methods above 8,000 bytes, and interprets them many times slower."""
-    staged = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in clean.DATA_COLUMNS])
+    staged = spark.range(3).select(*[F.col("id").cast("string").alias(c) for c in DATA_COLUMNS])
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = clean.clean_frame(staged)._jdf.queryExecution().executedPlan()
+        plan = clean_frame(staged)._jdf.queryExecution().executedPlan()
         parts = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$").codegenStringSeq(plan)
         assert parts.size() and max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
     finally:
