@@ -2,6 +2,7 @@
 evaluation in the record queries."""
 
 from gradelake.plans import approx, clean, kpis, quality, ranking
+from gradelake.plans.gold import newest_lines
 from gradelake.plans.records import gold_records
 from gradelake.plans.report import daily_report_frame
 
@@ -50,3 +51,9 @@ def test_subject_filter_reaches_the_scan(spark, small):
     pushed = p.split("PushedFilters: ")[1].split("]")[0]
     assert "In(subject" in pushed
     assert p.split("ReadSchema: ")[1].split("\n")[0] == "struct<school:string,G3:string,subject:string>"
+
+
+def test_whole_records_are_not_sorted_before_their_shuffle(spark, small):
+    p = plan(newest_lines(spark, small))
+    assert p.count("Sort [") == 1
+    assert p.index("Sort [") < p.index("Exchange")  # plans name the last step first
