@@ -29,25 +29,21 @@ def file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     the first and last load with their delay after extraction.
 
     A delivery of a line is one distinct load time of that (file, line); the
-    file's deliveries are the most any of its lines received. Two
-    aggregations: per line, then per file, each combining before its shuffle.
+    file's deliveries are the most any of its lines received. Each line's loads are
+    numbered in order as they are read, so a task keeps a row per file in memory,
+    not one per line.
     """
     staged = staged_records(spark, tables_dir).select("source_file", "line_no", "extracted_at", "loaded_at")
-    per_line = staged.groupBy("source_file", "line_no").agg(
+    loads = Window.partitionBy("source_file", "line_no").orderBy(F.col("loaded_at").asc_nulls_last())
+    numbered = staged.withColumns({"row": F.row_number().over(loads), "delivery": F.dense_rank().over(loads)})
+    per_file = numbered.groupBy("source_file").agg(
+        F.count_if(F.col("row") == 1).alias("lines"),
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("loaded_at").alias("deliveries"),
+        F.coalesce(F.max(F.when(F.col("loaded_at").isNotNull(), F.col("delivery"))), F.lit(0)).cast("long").alias("deliveries"),
         F.min("extracted_at").alias("extracted_at"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    per_file = per_line.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("rows").cast("long").alias("rows"),
-        F.max("deliveries").cast("long").alias("deliveries"),
-        F.min("extracted_at").alias("extracted_at"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
     return per_file.withColumns(
         {
             "first_delay_hours": _hours_between(F.col("first_loaded_at"), F.col("extracted_at")),

@@ -1,7 +1,7 @@
 """Physical plans: pruned scans, partial aggregation, bounded top-k, no Python
 evaluation in the record queries."""
 
-from gradelake.plans import approx, clean, kpis, quality, ranking
+from gradelake.plans import approx, clean, deliveries, kpis, quality, ranking
 from gradelake.plans.gold import newest_lines
 from gradelake.plans.records import gold_records
 from gradelake.plans.report import daily_report_frame
@@ -57,3 +57,8 @@ def test_whole_records_are_not_sorted_before_their_shuffle(spark, small):
     p = plan(newest_lines(spark, small))
     assert p.count("Sort [") == 1
     assert p.index("Sort [") < p.index("Exchange")  # plans name the last step first
+
+
+def test_deliveries_keep_no_row_per_line_in_memory(spark, small):
+    grouped = [line for line in plan(deliveries.file_deliveries(spark, small)).splitlines() if "HashAggregate(" in line]
+    assert grouped and not any("line_no" in line.split("functions=")[0] for line in grouped)
