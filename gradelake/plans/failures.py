@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
@@ -20,6 +21,10 @@ from gradelake.workspace import ship_package
 UNCHECKED = tuple(c for c in P.ATTRIBUTES if c not in {rule.column for rule in DEFAULT_RULES})
 #: Patterns that are held against a batch of rows at once.
 PATTERN_BLOCK = 512
+#: Rows whose flags are held as bits at once.
+ROW_BLOCK = 1 << 17
+#: Flags in one whole number.
+WORD = 63
 SCHEMA = "pattern array<string>, failed_rows bigint, passed_rows bigint, failed_share double, passed_share double"
 
 
@@ -31,10 +36,58 @@ class _Branch:
     added: int
 
 
+def _flags(held: pd.Series, n_items: int) -> np.ndarray:
+    """One row of flags, 0 or 1 for each item, for each row of whole numbers that hold them as bits."""
+    words = np.array(held.to_list(), "<i8").reshape(len(held), -1)
+    bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")
+    return bits.reshape(len(held), -1, 64)[:, :, :WORD].reshape(len(held), -1)[:, :n_items]
+
+
+def _holding(rows: DataFrame, patterns: np.ndarray) -> np.ndarray:
+    """For each pattern, how many records hold all of it.
+
+    A task keeps one bit per row for each item, and for each binary digit of the
+    rows' numbers of records, so a pattern takes a few operations for 64 rows.
+    """
+    n_items = patterns.shape[1]
+    members = [np.flatnonzero(p) for p in patterns]
+
+    def packed(columns: np.ndarray) -> np.ndarray:
+        bits = np.packbits(columns, axis=1)
+        return np.ascontiguousarray(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))).view(np.uint64)
+
+    def add(total: np.ndarray, flags: list[np.ndarray], records: list[np.ndarray]) -> None:
+        items, counts = packed(np.concatenate(flags).T), np.concatenate(records)
+        places = np.arange(int(counts.max()).bit_length())
+        digits = packed((counts >> places[:, None] & 1).astype(np.uint8))
+        for i, some in enumerate(members):
+            whole = np.bitwise_and.reduce(items[some], axis=0)
+            total[i] += int((np.bitwise_count(whole & digits).sum(axis=1, dtype=np.int64) << places).sum())
+
+    def count(batches):
+        total, flags, records = np.zeros(len(patterns), np.int64), [], []
+        for batch in batches:
+            if batch.empty:
+                continue
+            flags.append(_flags(batch["held"], n_items))
+            records.append(batch["records"].to_numpy(np.int64))
+            if sum(map(len, records)) >= ROW_BLOCK:
+                add(total, flags, records)
+                flags, records = [], []
+        if records:
+            add(total, flags, records)
+        yield pd.DataFrame({"pattern": np.arange(len(total)), "records": total})
+
+    out = np.zeros(len(patterns), np.int64)
+    for pattern, records in rows.mapInPandas(count, "pattern long, records long").groupBy("pattern").agg(F.sum("records")).collect():
+        out[pattern] = records
+    return out
+
+
 def _held_with(rows: DataFrame, patterns: np.ndarray) -> np.ndarray:
     """For each pattern and item, how many records hold the whole pattern and the item.
 
-    ``rows`` has held (a flag for each item) and records. Each task sends one line
+    ``rows`` has held (a flag for each item, as bits) and records. Each task sends one line
     of counts a pattern, so what meets afterwards doesn't grow with the records.
     """
     n_items = patterns.shape[1]
@@ -42,7 +95,7 @@ def _held_with(rows: DataFrame, patterns: np.ndarray) -> np.ndarray:
     def count(batches):
         total = np.zeros(patterns.shape, np.int64)
         for batch in batches:
-            held = np.array(batch["held"].to_list(), np.float32).reshape(len(batch), n_items)
+            held = _flags(batch["held"], n_items).astype(np.float32)
             records = batch["records"].to_numpy(np.float64)[:, None]
             for at in range(0, len(patterns), PATTERN_BLOCK):
                 some = patterns[at : at + PATTERN_BLOCK].astype(np.float32)
@@ -109,15 +162,17 @@ def failure_patterns(spark: SparkSession, tables_dir: str, min_share: float = 0.
     items = [(item["attribute"], item["value"]) for item, _ in frequent.collect()]
     if not items:
         return spark.createDataFrame([], SCHEMA)
-    held = F.array(*[F.col(c).eqNullSafe(F.lit(v).cast("string")) for c, v in items]).alias("held")
+    bits = [F.when(F.col(c).eqNullSafe(F.lit(v).cast("string")), F.lit(1 << i % WORD)).otherwise(0).cast("long") for i, (c, v) in enumerate(items)]
+    words = F.array(*[reduce(Column.bitwiseOR, bits[at : at + WORD]) for at in range(0, len(bits), WORD)])
+    # With a function over an array, Spark splits the comparisons into methods that are short enough for the JVM to compile.
+    held = F.transform(words, lambda word: word).alias("held")
     rows = materialize(values.groupBy(FAILED, held).agg(F.count(F.lit(1)).alias("records"))).frame
     patterns = closed_patterns(rows.where(FAILED).select("held", "records"), len(items), n_failed, min_share)
     if not patterns:
         return spark.createDataFrame([], SCHEMA)
-    passing = _held_with(rows.where(~F.col(FAILED)).select("held", "records"), np.array([p for p, _ in patterns]))
+    passing = _holding(rows.where(~F.col(FAILED)).select("held", "records"), np.array([p for p, _ in patterns]))
     names = [c if v is None else f"{c}={v}" for c, v in items]
     listed = []
-    for (pattern, failed), counts in zip(patterns, passing, strict=True):
-        passed = int(counts[pattern].min())
+    for (pattern, failed), passed in zip(patterns, passing.tolist(), strict=True):
         listed.append((sorted(names[i] for i in np.flatnonzero(pattern)), failed, passed, failed / n_failed, passed / n_passed if n_passed else None))
     return spark.createDataFrame(listed, SCHEMA)

@@ -2,9 +2,10 @@
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from gradelake.plans.failures import UNCHECKED, failure_patterns
+from gradelake.plans.failures import UNCHECKED, WORD, _holding, failure_patterns
 from gradelake.plans.records import staged_records
 
 
@@ -39,3 +40,13 @@ def test_patterns_equal_all_intersections(spark, small, scratch):
 
 def test_no_failing_records_no_patterns(spark, small, scratch):
     assert failure_patterns(spark, written(spark, staged_records(spark, small).where(F.lit(False)), scratch)).count() == 0
+
+
+def test_records_of_many_patterns_are_counted_by_bits(spark):
+    rng = np.random.default_rng(1)
+    flags, records = rng.random((300, 70)) < 0.8, rng.integers(1, 1000, 300)
+    patterns = rng.random((40, 70)) < 0.05
+    patterns[:, 0] |= ~patterns.any(axis=1)
+    words = [[sum(1 << i for i, f in enumerate(row[at : at + WORD].tolist()) if f) for at in (0, WORD)] for row in flags]
+    rows = spark.createDataFrame(list(zip(words, records.tolist(), strict=True)), "held array<long>, records long")
+    assert _holding(rows, patterns).tolist() == [int(records[flags[:, p].all(axis=1)].sum()) for p in patterns]
