@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gradelake import presets as P
 from gradelake.functions.numbers import strip_outer_whitespace
@@ -29,15 +30,19 @@ def with_features(gold: DataFrame) -> DataFrame:
     values need no special care, and the vector has the same length however many
     values there are. Earlier grades within the scale also count as numbers.
     """
+    # Trimmed as elements of one array: column by column, it makes a method too long for the JVM to compile.
+    texts = [c for c in KNOWN if c not in P.MEASURES and isinstance(gold.schema[c].dataType, StringType)]
+    trimmed = F.transform(F.array(*texts), strip_outer_whitespace)
+
     def category(c: str):
-        text = strip_outer_whitespace(F.col(c).cast("string")) if c not in P.MEASURES else F.round(c).cast("string")
+        text = F.get("__texts", F.lit(texts.index(c))) if c in texts else (F.round(c) if c in P.MEASURES else F.col(c)).cast("string")
         return F.coalesce(text, F.lit("?")).alias(f"__{c}")
 
     earlier = [c for c in P.GRADES if c != P.FINAL_GRADE]
     numbers = [F.when(F.col(c).between(P.GRADE_MIN, P.GRADE_MAX), F.col(c)).otherwise(0.0).alias(f"__number_{c}") for c in earlier]
     values = [f"__{c}" for c in KNOWN]
     hasher = FeatureHasher(inputCols=[*values, *[f"__number_{c}" for c in earlier]], outputCol="__features", numFeatures=FEATURES)
-    hashed = hasher.transform(gold.select("*", *map(category, KNOWN), *numbers))
+    hashed = hasher.transform(gold.withColumn("__texts", trimmed).select(*gold.columns, *map(category, KNOWN), *numbers))
     return hashed.select(*gold.columns, "__features")
 
 
@@ -57,7 +62,8 @@ def predict_final_grades(spark: SparkSession, tables_dir: str, train_until: dt.d
     if learned.isEmpty():
         predicted = later.withColumn("__predicted", F.lit((P.GRADE_MIN + P.GRADE_MAX) / 2))
     else:
-        regression = LinearRegression(featuresCol="__features", labelCol=P.FINAL_GRADE, predictionCol="__predicted", solver="normal", regParam=REGULARISATION)
+        # Of the regressions that solve the normal equations, this one doesn't read the records again to rate the fit.
+        regression = GeneralizedLinearRegression(featuresCol="__features", labelCol=P.FINAL_GRADE, predictionCol="__predicted", regParam=REGULARISATION)
         model = regression.fit(with_features(learned).select("__features", P.FINAL_GRADE))
         predicted = model.transform(with_features(later.drop(P.FINAL_GRADE)))
     grade = F.greatest(F.lit(float(P.GRADE_MIN)), F.least(F.lit(float(P.GRADE_MAX)), F.col("__predicted")))

@@ -3,6 +3,7 @@ evaluation in the record queries."""
 
 from gradelake.plans import approx, clean, deliveries, kpis, quality, ranking
 from gradelake.plans.gold import newest_lines
+from gradelake.plans.prediction import with_features
 from gradelake.plans.records import gold_records
 from gradelake.plans.report import daily_report_frame
 
@@ -62,3 +63,16 @@ def test_whole_records_are_not_sorted_before_their_shuffle(spark, small):
 def test_deliveries_keep_no_row_per_line_in_memory(spark, small):
     grouped = [line for line in plan(deliveries.file_deliveries(spark, small)).splitlines() if "HashAggregate(" in line]
     assert grouped and not any("line_no" in line.split("functions=")[0] for line in grouped)
+
+
+def test_methods_of_features_are_short_enough_to_compile(spark, small):
+    """The JVM never compiles methods above 8,000 bytes, and interprets them many times slower."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        learned = with_features(gold_records(spark, small).where("G3 between 0 and 20")).select("__features", "G3")
+        debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+        parts = debug.codegenStringSeq(learned._jdf.queryExecution().executedPlan())
+        assert parts.size() and max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
