@@ -97,9 +97,10 @@ def adjusted_school_means(spark: SparkSession, tables_dir: str, clean_dir: str |
     and its size depends on the number of values, not of records.
     """
     ship_package(spark)
-    clean = clean_rows(spark, tables_dir, clean_dir).where(F.col(P.FINAL_GRADE).isNotNull())
+    clean = clean_rows(spark, tables_dir, clean_dir)
     grade = F.col(P.FINAL_GRADE).cast("double").alias("grade")
-    records = materialize(clean.select(P.SUBJECT, "school", grade, *[F.col(c).cast("string").alias(c) for c in BACKGROUND])).frame
+    written = materialize(clean.select(P.SUBJECT, "school", grade, *[F.col(c).cast("string").alias(c) for c in BACKGROUND])).frame
+    records = written.where(F.col("grade").isNotNull())  # asked of the clean rows, this would parse every staged row's grade once more
     values = {c: sorted(found) for c, found in records.agg(*[F.collect_set(c).alias(c) for c in BACKGROUND]).first().asDict().items()}
     if _columns(values) > MOST_VALUES:
         raise ValueError(f"the background attributes have {_columns(values)} values; at most {MOST_VALUES} can be categories")
