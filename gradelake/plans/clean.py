@@ -194,18 +194,19 @@ def outcomes_by_feature(spark: SparkSession, tables_dir: str, clean_dir: str | N
 def grade_factors(spark: SparkSession, tables_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Per subject and attribute, the share of the final grade's variation that lies between the attribute's levels.
 
-    Rows without the attribute or the final grade don't count. Grades are summed
-    per level before the shuffle; all later steps see one row per level.
+    Rows without the attribute or the final grade don't count; they are left out of
+    the sums, as a filter would parse every staged row's grade once more. Grades are
+    summed per level before the shuffle; all later steps see one row per level.
     ``explained`` is null where all final grades are the same.
     """
-    clean = clean_rows(spark, tables_dir, clean_dir).where(F.col(P.FINAL_GRADE).isNotNull())
+    clean = clean_rows(spark, tables_dir, clean_dir)
     grade = F.col(P.FINAL_GRADE).cast("double").alias("grade")
     long = clean.select(P.SUBJECT, grade, *[F.col(c).cast("string").alias(c) for c in FACTORS]).unpivot(
         [P.SUBJECT, "grade"], list(FACTORS), "attribute", "level"
     )
     levels = long.where(F.col("level").isNotNull()).groupBy(P.SUBJECT, "attribute", "level").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("grade").alias("total"), (F.var_pop("grade") * F.count(F.lit(1))).alias("within"),
-    )
+        F.count("grade").alias("n"), F.sum("grade").alias("total"), (F.var_pop("grade") * F.count("grade")).alias("within"),
+    ).where("n > 0")
     whole = Window.partitionBy(P.SUBJECT, "attribute")
     mean = F.sum("total").over(whole) / F.sum("n").over(whole)
     between = levels.withColumn("between", F.col("n") * F.pow(F.col("total") / F.col("n") - mean, 2))

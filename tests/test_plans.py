@@ -1,7 +1,8 @@
 """Physical plans: pruned scans, partial aggregation, bounded top-k, no Python
 evaluation in the record queries."""
 
-from gradelake.plans import approx, clean, deliveries, kpis, quality, ranking
+from gradelake.operators.joins import materialize
+from gradelake.plans import approx, clean, comparison, deliveries, kpis, quality, ranking
 from gradelake.plans.gold import newest_lines
 from gradelake.plans.prediction import with_features
 from gradelake.plans.records import gold_records
@@ -76,3 +77,18 @@ def test_methods_of_features_are_short_enough_to_compile(spark, small):
         assert parts.size() and max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_final_grades_are_not_parsed_before_copies_are_removed(spark, small, monkeypatch):
+    plans = [plan(clean.grade_factors(spark, small))]
+
+    def written(df):
+        plans.append(plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(comparison, "materialize", written)
+    comparison.adjusted_school_means(spark, small)
+    assert len(plans) == 2
+    for p in plans:
+        scanned = p[p.rindex("Exchange") :]
+        assert "grade_records" in scanned and "Filter " not in scanned
