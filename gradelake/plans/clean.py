@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from gradelake import presets as P
 from gradelake.functions.numbers import OUTER_WHITESPACE_SQL, parse_number, round_half_even, whole_number
@@ -39,6 +39,8 @@ TRIMMED = P.TEXT_ATTRIBUTES + (P.SUBJECT,)
 FEATURES = ("G_avg", "passed", "study_load", "alc_heavy", "age_bin")
 # Attributes that may account for the final grade.
 FACTORS = tuple(c for c in P.ATTRIBUTES if c not in P.GRADES)
+# Digits that a double holds exactly, whatever they are.
+PLAIN_DIGITS = 15
 AUDIT_STEPS = ("bad_grades", "bad_age", "null_age", "negative_absences")
 
 
@@ -46,9 +48,14 @@ def _measure(name: str, data_type: DataType) -> Column:
     """The column as a whole number, parsed once as the element of an array.
 
     Repeated wherever its value is used, the parsing of all measures makes methods
-    that are too long for the JVM to compile.
+    that are too long for the JVM to compile. Expressions on arrays aren't compiled
+    either, so text of a few digits, as nearly all of it is, is cast directly.
     """
-    return F.get(F.transform(F.array(parse_number(name, data_type)), lambda n: whole_number(n, name)), F.lit(0))
+    parsed = F.get(F.transform(F.array(parse_number(name, data_type)), lambda n: whole_number(n, name)), F.lit(0))
+    if not isinstance(data_type, StringType):
+        return parsed
+    digits = (F.length(name) <= PLAIN_DIGITS) & (F.translate(name, "0123456789", "") == "")
+    return F.when(digits, F.col(name).try_cast("long")).otherwise(parsed)
 
 
 def marked_records(staged: DataFrame) -> DataFrame:

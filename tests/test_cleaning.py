@@ -1,10 +1,12 @@
 """Cleaning steps and derived features on hand-written rows."""
 
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradelake import presets as P
 from gradelake.operators.cleaning import any_threshold_flag, bucketize, row_mean, threshold_flag
+from gradelake.plans import clean
 from gradelake.plans.clean import AUDIT_COLUMNS, DATA_COLUMNS, audit_counts, clean_frame, marked_records
 
 
@@ -110,3 +112,18 @@ def test_generated_methods_are_short_enough_to_compile(spark):
         assert parts.size() and max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_measures_of_plain_digits_are_cast_without_the_full_parser(spark, monkeypatch):
+    """The parser takes most of the cleaning's time, and few values need it."""
+    monkeypatch.setattr(clean, "parse_number", lambda *_: F.raise_error(F.lit("parsed in full")).cast("double"))
+    assert marked_records(staged(spark, [{"absences": "007"}])).select("age", "G3", "absences").first() == (16, 12, 7)
+    with pytest.raises(Exception, match="parsed in full"):
+        marked_records(staged(spark, [{"absences": " 7"}])).collect()
+
+
+def test_measures_in_other_notations_keep_their_values(spark):
+    values = {"0": 0, "999999999999999": 999999999999999, "9007199254740993": 9007199254740992, "9" * 30: (1 << 63) - 1024,
+              "": None, " 7\t": 7, "7\0": None, "+7": 7, "7.0": 7, "1e1": 10, "\u0667": None, "x": None}
+    found = marked_records(staged(spark, [{"absences": v, "guardian": str(i)} for i, v in enumerate(values)]))
+    assert {int(r.guardian): r.absences for r in found.collect()} == dict(enumerate(values.values()))
