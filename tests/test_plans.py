@@ -1,6 +1,8 @@
 """Physical plans: pruned scans, partial aggregation, bounded top-k, no Python
 evaluation in the record queries."""
 
+from pyspark.sql import functions as F
+
 from gradelake.operators.joins import materialize
 from gradelake.plans import approx, clean, comparison, deliveries, kpis, quality, ranking
 from gradelake.plans.gold import newest_lines
@@ -46,7 +48,6 @@ def test_record_queries_stay_in_the_jvm(spark, small):
 
 def test_subject_filter_reaches_the_scan(spark, small):
     from gradelake import presets as P
-    from pyspark.sql import functions as F
 
     gold = gold_records(spark, small).where(F.col(P.SUBJECT).isin(*P.SUBJECTS))
     p = plan(gold.select("school", "G3"))
@@ -61,6 +62,18 @@ def test_whole_records_are_not_sorted_before_their_shuffle(spark, small):
     assert p.index("Sort [") < p.index("Exchange")  # plans name the last step first
 
 
+def test_neighbouring_lines_are_merged_together(spark, small):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        lines = newest_lines(spark, small).withColumn("part", F.spark_partition_id())
+        parts = lines.groupBy("source_file").agg(F.countDistinct("part").alias("n")).agg(F.max("n")).first()[0]
+        assert (parts, lines.select("part").distinct().count() > 1) == (1, True)
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_deliveries_keep_no_row_per_line_in_memory(spark, small):
     grouped = [line for line in plan(deliveries.file_deliveries(spark, small)).splitlines() if "HashAggregate(" in line]
     assert grouped and not any("line_no" in line.split("functions=")[0] for line in grouped)
